@@ -424,3 +424,203 @@ def surrogate_keys(spark: SparkSession, data_dir: str, as_of=None, run_id: str =
     lake = _lake(spark, data_dir)
     keyed = audit_columns(lake.fact_blocks, ["block_id"], "fact_blocks_id", as_of or lake.as_of, run_id)
     return keyed.select("block_id", "fact_blocks_id", "inserted_timestamp", "modified_timestamp", "_invocation_id")
+
+
+# Persisted tables, incremental runs and check suites -------------------------------
+
+def _store(spark: SparkSession, job: str):
+    import uuid
+
+    from chainlake.operators.store import TableStore
+    from chainlake.session import shared_dir
+
+    return TableStore(spark, f"{shared_dir(spark)}/chainlake/{job}-{uuid.uuid4().hex[:12]}")
+
+
+def _split_time(lake: Lake):
+    """Midpoint of the feed's registration times: lines before it form a first load."""
+    lo, hi = lake.feed.agg(F.min("inserted_timestamp"), F.max("inserted_timestamp")).first()
+    return lo + (hi - lo) / 2
+
+
+def upsert_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded blocks loaded from the older half of the feed, then upserted with the newer half.
+
+    Matched blocks keep their first ``inserted_timestamp``; ``modified_timestamp`` is the
+    registration time of the line that produced the row.
+    """
+    lake = _lake(spark, data_dir)
+    cut = _split_time(lake)
+    store = _store(spark, "upsert_blocks")
+
+    def load(lines):
+        kept = Lake(spark, data_dir, feed=lines).kept
+        return kept.select(
+            "block_id", "block_hash", F.to_date("block_timestamp").alias("block_date"),
+            F.col("inserted_timestamp").alias("inserted_timestamp"),
+            F.col("inserted_timestamp").alias("modified_timestamp"),
+        )
+
+    store.write("decode_blocks", load(lake.feed.where(F.col("inserted_timestamp") < F.lit(cut))), "block_date")
+    store.merge("decode_blocks", load(lake.feed.where(F.col("inserted_timestamp") >= F.lit(cut))),
+                ["block_id"], "block_date", keep=("inserted_timestamp",))
+    return store.read("decode_blocks").select("block_id", "block_hash", "inserted_timestamp", "modified_timestamp")
+
+
+def upsert_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded transactions from the older half of the feed, merged with the newer half on tx_id,
+    matching only stored rows dated on or after the batch's earliest date."""
+    lake = _lake(spark, data_dir)
+    cut = _split_time(lake)
+    store = _store(spark, "upsert_bounded")
+
+    def load(lines):
+        txs = Lake(spark, data_dir, feed=lines).txf
+        return txs.select(
+            "tx_id", "block_id", "block_timestamp", "status",
+            F.to_date("block_timestamp").alias("block_date"),
+            F.current_timestamp().alias("inserted_timestamp"),
+        )
+
+    first = load(lake.feed.where(F.col("inserted_timestamp") < F.lit(cut)))
+    store.write("decode_transactions", first.withColumn("inserted_timestamp", F.lit(cut)), "block_date")
+    batch = load(lake.feed.where(F.col("inserted_timestamp") >= F.lit(cut))).withColumn(
+        "inserted_timestamp", F.lit(lake.as_of)
+    )
+    lo = batch.agg(F.min("block_date")).first()[0]
+    if lo is not None:
+        scope = F.coalesce(F.col("block_date"), F.lit("2099-12-31").cast("date")) >= F.lit(lo)
+        store.merge("decode_transactions", batch, ["tx_id"], "block_date",
+                    keep=("inserted_timestamp",), scope=scope)
+    return store.read("decode_transactions").select("tx_id", "block_id", "block_timestamp", "status", "inserted_timestamp")
+
+
+def replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Native prices loaded from rows changed before the feed's midpoint, then refreshed by
+    delete-then-insert with the rows changed since."""
+    lake = _lake(spark, data_dir)
+    src = lake.native_prices.withColumn("block_date", F.to_date("hour"))
+    lo, hi = src.agg(F.min("modified_timestamp"), F.max("modified_timestamp")).first()
+    cut = lo + (hi - lo) / 2 if lo is not None else None
+    store = _store(spark, "replace_by_key")
+    store.write("native_prices", src.where(F.col("modified_timestamp") < F.lit(cut)), "block_date")
+    target = store.read("native_prices")
+    batch = _changed_since(src, target, 0)
+    store.merge("native_prices", batch, ["complete_native_prices_id"], "block_date")
+    return store.read("native_prices").select("complete_native_prices_id", "hour", "price", "modified_timestamp")
+
+
+def _refresh_runs(spark: SparkSession, data_dir: str, job: str, n: int = 3):
+    from chainlake.plans import refresh as R
+
+    lake = _lake(spark, data_dir)
+    store = _store(spark, job)
+    runs = R.schedule(lake.feed, n)
+    R.run_schedule(spark, store, lake.feed, lake.ez_prices, runs)
+    return lake, store
+
+
+def core_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every chain table over three runs as lines land; return each table's row count."""
+    from chainlake.plans import refresh as R
+
+    _, store = _refresh_runs(spark, data_dir, "core_refresh")
+    return R.table_counts(spark, store, R.CHAIN_TABLES)
+
+
+def refresh_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction fact table after incremental runs that pick up late blocks and fees."""
+    _, store = _refresh_runs(spark, data_dir, "refresh_fact_transactions")
+    return store.read("fact_transactions").select(
+        "block_id", "tx_id", "tx_succeeded", "transition_count", "fee", "fee_payer"
+    )
+
+
+def refresh_core_metrics_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly metrics table after incremental runs, each recomputing from the earliest touched hour."""
+    _, store = _refresh_runs(spark, data_dir, "refresh_core_metrics_hourly")
+    return store.read("ez_core_metrics_hourly").select(
+        "block_timestamp_hour", "block_count", "transaction_count", "total_fees_native", "total_fees_usd"
+    )
+
+
+def non_core_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh labels, asset metadata and prices twice (the second run changes nothing)."""
+    from chainlake.plans import refresh as R
+    from chainlake.plans import shared_refresh as SR
+
+    lake = _lake(spark, data_dir)
+    store = _store(spark, "non_core_refresh")
+    for _ in range(2):
+        SR.refresh_shared(lake, store)
+    return R.table_counts(spark, store, SR.SHARED_TABLES)
+
+
+def realtime_ingest_run(spark: SparkSession, data_dir: str, as_of=None, head: int | None = None,
+                        limit: int = config.REQUEST_LIMIT, days: int = 3) -> DataFrame:
+    """Fold recently registered lines into the landed ledger, then plan requests for missing heights.
+
+    ``head`` defaults to the highest height in the feed.  The ledger and the manifest are
+    written to the store; the manifest is returned.
+    """
+    lake = _lake(spark, data_dir)
+    now = as_of or lake.as_of
+    if head is None:
+        head = lake.parsed.agg(F.max("block_number")).first()[0] or 0
+    store = _store(spark, "realtime_ingest_run")
+    recent = G.landed_heights(G.parse_feed(G.recent_lines(lake.feed, now, days)))
+    prior = store.read("landed_heights")
+    ledger = G.merge_ledger(prior, recent)
+    store.spark_overwrite_all("landed_heights", ledger, None)
+    manifest = G.backfill_manifest(G.expected_heights(spark, head), store.read("landed_heights"), limit)
+    store.write("request_manifest", manifest)
+    return store.read("request_manifest")
+
+
+def completeness_history(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Block audits at increasing times, each re-checking only a recent window or from the
+    last missing height, appended to a history that earlier runs never change."""
+    from chainlake.plans import refresh as R
+
+    lake = _lake(spark, data_dir)
+    store = _store(spark, "completeness_history")
+    previous = None
+    for as_of in R.schedule(lake.feed, n):
+        seen = Lake(spark, data_dir, feed=lake.feed.where(F.col("inserted_timestamp") <= F.lit(as_of)))
+        scope = O.audit_scope(seen.fact_blocks, as_of, previous)
+        row = O.blocks_completeness(seen.fact_blocks, as_of, scope=scope)
+        store.append("blocks_completeness", row)
+        previous = row.first().asDict()
+    hist = store.read("blocks_completeness")
+    return hist.select(
+        "test_timestamp", "min_block", "max_block", "blocks_tested", "blocks_impacted_count", "blocks_impacted_array"
+    )
+
+
+def write_clustered_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the transfer ledger partitioned by date and sorted by tx id, then read it back."""
+    from chainlake.plans import layout as L
+
+    store = _store(spark, "write_clustered_facts")
+    path = store.path("fact_transfers")
+    L.write_clustered(_lake(spark, data_dir).fact_transfers, path, "block_timestamp", ["tx_id", "transition_id"])
+    back = spark.read.parquet(path)
+    return back.select("block_date", "block_id", "tx_id", "transition_id", "transfer_type", "amount")
+
+
+def check_suite(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every declared check on the published chain tables, with pass / warn / fail and totals."""
+    from chainlake.plans import suites as S
+
+    lake = _lake(spark, data_dir)
+    store = _store(spark, "check_suite")
+    return Q.check_suite(spark, S.full_checks(lake, as_of or lake.as_of), store.path("failures"))
+
+
+def daily_recent_tests(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Freshness, null, uniqueness and gap checks on each fact table's recent days."""
+    from chainlake.plans import suites as S
+
+    lake = _lake(spark, data_dir)
+    store = _store(spark, "daily_recent_tests")
+    return Q.check_suite(spark, S.recent_checks(lake, as_of or lake.as_of), store.path("failures"))

@@ -69,8 +69,9 @@ def upsert(
     untouched = target.join(batch, _key_match(target, batch, keys), "left_anti")
     kept = [c for c in keep if c in target.columns]
     if kept:
-        old = target.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
-                            *[F.col(c).alias(f"__old_{c}") for c in kept])
+        # The first value per key, so repeated stored keys never multiply batch rows.
+        old = target.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(
+            *[F.min(c).alias(f"__old_{c}") for c in kept])
         cond = reduce(lambda a, b: a & b, [batch[k].eqNullSafe(old[f"__k_{k}"]) for k in keys])
         joined = batch.join(old, cond, "left")
         updated = joined.select(

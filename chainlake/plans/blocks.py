@@ -27,14 +27,10 @@ def _reward(kind: str) -> Column:
     )
 
 
-def kept_blocks(parsed: DataFrame) -> DataFrame:
-    """Latest arrival of each (network, height), with its header decoded and the block variant.
-
-    Input is ``parse_feed`` output.  Lines without a height are dropped.  The latest
-    registration time wins, then the greatest file name, then the greatest line text.
-    """
+def block_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with a height, keyed by (network_id, block_id); every arrival kept."""
     meta = "$.header.metadata"
-    rows = parsed.where(F.col("block_number").isNotNull()).select(
+    return parsed.where(F.col("block_number").isNotNull()).select(
         F.col("block_number").alias("block_id"),
         vget("block", f"{meta}.network", "bigint").alias("network_id"),
         "block",
@@ -42,11 +38,28 @@ def kept_blocks(parsed: DataFrame) -> DataFrame:
         "file_name",
         "inserted_timestamp",
     )
+
+
+def kept_blocks(parsed: DataFrame) -> DataFrame:
+    """Latest arrival of each (network, height), with its header decoded and the block variant.
+
+    Input is ``parse_feed`` output.  Lines without a height are dropped.  The latest
+    registration time wins, then the greatest file name, then the greatest line text.
+    """
     latest = latest_per_key(
-        rows, ["network_id", "block_id"], ["inserted_timestamp desc", "file_name desc", "line desc"]
-    ).drop("line")
+        block_rows(parsed),
+        ["network_id", "block_id"],
+        ["inserted_timestamp desc", "file_name desc", "line desc"],
+    )
+    return block_header(latest.drop("line"))
+
+
+def block_header(rows: DataFrame) -> DataFrame:
+    """Decode header fields of chosen block rows; extra columns (``line``) pass through."""
+    meta = "$.header.metadata"
     subdag = vget("block", "$.authority.subdag.subdag", "map<string,variant>")
-    return latest.select(
+    extra = [c for c in rows.columns if c not in ("block_id", "network_id", "block", "file_name", "inserted_timestamp")]
+    return rows.select(
         "block_id",
         F.timestamp_seconds(vget("block", f"{meta}.timestamp", "bigint")).alias("block_timestamp"),
         "network_id",
@@ -65,6 +78,7 @@ def kept_blocks(parsed: DataFrame) -> DataFrame:
         "block",
         "file_name",
         "inserted_timestamp",
+        *extra,
     )
 
 

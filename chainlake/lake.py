@@ -26,6 +26,7 @@ from chainlake.plans import transactions as X
 from chainlake.plans import transfers as T
 from chainlake.session import use_utc
 from chainlake.sources import read_block_feed, read_shared
+from chainlake.sources.feed import spread
 
 
 class Lake:
@@ -54,7 +55,7 @@ class Lake:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return G.parse_feed(self.feed)
+        return G.parse_feed(spread(self.feed, self.spark))
 
     # Blocks -----------------------------------------------------------------------
     @cached_property

@@ -20,16 +20,18 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``block_number`` (the height, NULL when absent), ``block`` (the ``data`` variant),
     ``line`` (the raw text), ``partition_key``, ``file_name``, ``inserted_timestamp``.
     """
-    parsed = feed.select(
+    # The usability test runs inside a generator over the parsed row.  A plain filter
+    # would be pushed below the projection and substitute the parse into the predicate,
+    # parsing every line twice.
+    row = F.struct(
         F.col("data").alias("line"),
         F.try_parse_json("data").alias("doc"),
         "partition_key",
         "file_name",
         "inserted_timestamp",
     )
-    # Casting ``data`` to a one-field struct is NULL for non-objects and keeps a JSON-null error.
-    probe = vget("doc", "$.data", "struct<error:variant>")
-    return parsed.where(probe.isNotNull() & probe.getField("error").isNull()).select(
+    parsed = feed.select(F.inline(F.filter(F.array(row), lambda r: _usable(r["doc"]))))
+    return parsed.select(
         vget("doc", "$.data.header.metadata.height", "bigint").alias("block_number"),
         vget("doc", "$.data").alias("block"),
         "line",
@@ -39,6 +41,15 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+def _usable(doc):
+    """``data`` is an object without an ``error`` key (a JSON-null error also excludes the line).
+
+    Casting ``data`` to a one-field struct is NULL for non-objects and keeps a JSON-null error.
+    """
+    probe = vget(doc, "$.data", "struct<error:variant>")
+    return probe.isNotNull() & probe.getField("error").isNull()
+
+
 def ingest_raw_blocks(feed: DataFrame) -> DataFrame:
     """Every usable landed line with its block as JSON text; repeated lines stay repeated."""
     return parse_feed(feed).select(

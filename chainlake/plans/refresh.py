@@ -198,8 +198,12 @@ def refresh_registry(spark: SparkSession, store: TableStore, genesis_source: str
     tokens = T.token_registrations(spark, calls).checkpoint(eager=True)
     swaps = D.swaps_frame(calls, tokens)
     liq = D.liquidity_actions(calls, tokens)
-    deps = store.read("program_deployments").drop(DATE).withColumnRenamed(
-        "block_timestamp", "deployment_block_timestamp").withColumnRenamed("block_id", "deployment_block_id")
+    deps = store.read("program_deployments")
+    if deps is None:
+        deps = spark.createDataFrame([], X.DEPLOYMENT_SCHEMA)
+    else:
+        deps = deps.drop(DATE).withColumnRenamed(
+            "block_timestamp", "deployment_block_timestamp").withColumnRenamed("block_id", "deployment_block_id")
     out = {
         "token_registrations": tokens,
         "dim_token_registrations": T.dim_token_registrations(tokens),

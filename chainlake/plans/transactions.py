@@ -201,6 +201,19 @@ def program_deployments(txf: DataFrame) -> DataFrame:
 DEFAULT_GENESIS_SOURCE = "program credits.aleo;"
 
 
+DEPLOYMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("deployment_block_id", T.LongType()),
+        T.StructField("deployment_block_timestamp", T.TimestampType()),
+        T.StructField("tx_id", T.StringType()),
+        T.StructField("program_id", T.StringType()),
+        T.StructField("edition", T.LongType()),
+        T.StructField("program", T.StringType()),
+        T.StructField("verifying_keys", T.StringType()),
+    ]
+)
+
+
 def dim_programs(
     spark: SparkSession, deployments: DataFrame, genesis_source: str = DEFAULT_GENESIS_SOURCE
 ) -> DataFrame:

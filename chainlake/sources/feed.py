@@ -38,6 +38,20 @@ def read_block_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
+def spread(feed: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread lines over the cluster's cores when the scan yields fewer partitions than cores.
+
+    Parsing a block line is the costliest step of every job.  Feeds landed as a few large
+    files scan as a few partitions; a round-robin repartition of the raw text lets every
+    core parse.  With many files (the usual case at scale) the scan is already wide and
+    the feed is returned unchanged, adding no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        return feed.repartition(cores)
+    return feed
+
+
 def read_feed_files(spark: SparkSession, root: str, modified_after: str | None = None) -> DataFrame:
     """Raw JSON-lines feed files under ``root``: one row per line, without schema inference.
 

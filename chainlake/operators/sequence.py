@@ -53,3 +53,18 @@ def gap_ranges(df: DataFrame, col: str = "block_id", width: int = DEFAULT_WIDTH)
         (F.col("id") - 1).alias("last_missing"),
         (F.col("id") - F.col("prev") - 1).alias("n_missing"),
     )
+
+
+def _gap_ranges_sql() -> str:
+    from chainlake.plans.blocks import FACT_BLOCKS_SQL
+
+    return f"""
+WITH ids AS (SELECT DISTINCT block_id FROM ({FACT_BLOCKS_SQL})),
+pairs AS (SELECT block_id, lag(block_id) OVER (ORDER BY block_id) AS prev FROM ids)
+SELECT prev + 1 AS first_missing, block_id - 1 AS last_missing, block_id - prev - 1 AS n_missing
+FROM pairs WHERE block_id - prev > 1
+"""
+
+
+# Reference SQL (DuckDB): missing height ranges of the published blocks.
+GAP_RANGES_SQL = _gap_ranges_sql()

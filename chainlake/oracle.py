@@ -1,3 +1,30 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, used by the tests."""
+"""Reference SQL (DuckDB dialect) stating what some queries return, keyed by query name.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement runs over the landed tables registered as views under their own names.
+The statements live beside the code of the tables they describe.
+"""
+
+from chainlake.operators.sequence import GAP_RANGES_SQL
+from chainlake.plans import blocks, ingest, metrics, prices
+from chainlake.plans.analytics import BLOCK_INTERVAL_DAILY_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "dim_labels": prices.DIM_LABELS_SQL,
+    "native_asset_metadata": prices.NATIVE_ASSET_METADATA_SQL,
+    "native_prices": prices.NATIVE_PRICES_SQL,
+    "dim_asset_metadata": prices.DIM_ASSET_METADATA_SQL,
+    "fact_prices_ohlc_hourly": prices.FACT_PRICES_OHLC_HOURLY_SQL,
+    "token_asset_metadata": prices.TOKEN_ASSET_METADATA_SQL,
+    "token_prices": prices.TOKEN_PRICES_SQL,
+    "token_prices_per_hour": prices.TOKEN_PRICES_PER_HOUR_SQL,
+    "ez_asset_metadata": prices.EZ_ASSET_METADATA_SQL,
+    "ez_prices_hourly": prices.EZ_PRICES_HOURLY_SQL,
+    "decode_blocks": blocks.DECODE_BLOCKS_SQL,
+    "fact_blocks": blocks.FACT_BLOCKS_SQL,
+    "max_block_by_date": blocks.MAX_BLOCK_BY_DATE_SQL,
+    "fact_block_solutions": blocks.FACT_BLOCK_SOLUTIONS_SQL,
+    "landed_heights": ingest.LANDED_HEIGHTS_SQL,
+    "block_metrics_hourly": metrics.BLOCK_METRICS_HOURLY_SQL,
+    "block_interval_daily": BLOCK_INTERVAL_DAILY_SQL,
+    "gap_ranges": GAP_RANGES_SQL,
+}

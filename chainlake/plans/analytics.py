@@ -270,3 +270,21 @@ def fee_quantiles_daily(txs: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("q")[0].cast("decimal(38,6)").alias("fee_p50"),
         F.col("q")[1].cast("decimal(38,6)").alias("fee_p99"),
     )
+
+
+def _sql():
+    from chainlake.plans.blocks import DECODE_BLOCKS_SQL, FACT_BLOCKS_SQL
+
+    interval = f"""
+WITH b AS (SELECT block_id, block_timestamp FROM ({FACT_BLOCKS_SQL}) WHERE network = 'mainnet')
+SELECT CAST(b.block_timestamp AS DATE) AS block_date, count(*) AS blocks,
+       CAST(avg(epoch(b.block_timestamp) - epoch(p.block_timestamp)) AS DOUBLE) AS mean_interval,
+       CAST(max(epoch(b.block_timestamp) - epoch(p.block_timestamp)) AS BIGINT) AS max_interval
+FROM b LEFT JOIN b AS p ON p.block_id = b.block_id - 1
+GROUP BY 1
+"""
+    return interval
+
+
+# Reference SQL (DuckDB): daily block production and intervals between consecutive heights.
+BLOCK_INTERVAL_DAILY_SQL = _sql()

@@ -186,3 +186,92 @@ def recent_window(df: DataFrame, tips: DataFrame, n: int = 3, ts_col: str = "blo
         df.join(F.broadcast(bound), F.to_date(F.col(ts_col)) >= F.col("__bound"))
         .drop("__bound")
     )
+
+
+# Reference SQL (DuckDB over the ``block_feed`` table): the latest arrival of each block.
+KEPT_BLOCKS_SQL = """
+WITH parsed AS (
+  SELECT data AS line, file_name, inserted_timestamp,
+         CASE WHEN json_valid(data) THEN json_extract(data, '$.data') END AS block
+  FROM block_feed
+), usable AS (
+  SELECT * FROM parsed WHERE json_type(block) = 'OBJECT' AND NOT json_exists(block, '$.error')
+), block_lines AS (
+  SELECT TRY_CAST(json_extract_string(block, '$.header.metadata.height') AS BIGINT) AS block_id,
+         TRY_CAST(json_extract_string(block, '$.header.metadata.network') AS BIGINT) AS network_id,
+         block, line, file_name, inserted_timestamp
+  FROM usable
+)
+SELECT * FROM block_lines WHERE block_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY network_id, block_id
+                           ORDER BY inserted_timestamp DESC, file_name DESC, line DESC) = 1
+"""
+
+DECODE_BLOCKS_SQL = f"""
+WITH kept AS ({KEPT_BLOCKS_SQL})
+SELECT block_id,
+       to_timestamp(CAST(json_extract_string(block, '$.header.metadata.timestamp') AS BIGINT)) AS block_timestamp,
+       network_id,
+       CAST(coalesce(json_array_length(block, '$.transactions'), 0) AS BIGINT) AS tx_count,
+       json_extract_string(block, '$.block_hash') AS block_hash,
+       json_extract_string(block, '$.previous_hash') AS previous_hash,
+       TRY_CAST(json_extract_string(block, '$.header.metadata.round') AS BIGINT) AS round,
+       list_sort(json_keys(block, '$.authority.subdag.subdag')) AS rounds,
+       TRY_CAST(json_extract_string(block, '$.header.metadata.coinbase_target') AS DECIMAL(38,0)) AS coinbase_target,
+       TRY_CAST(json_extract_string(block, '$.header.metadata.cumulative_proof_target') AS DECIMAL(38,0))
+         AS cumulative_proof_target,
+       TRY_CAST(json_extract_string(block, '$.header.metadata.cumulative_weight') AS DECIMAL(38,0)) AS cumulative_weight,
+       CASE WHEN json_extract_string(block, '$.ratifications[0].type') = 'block_reward'
+              THEN TRY_CAST(json_extract_string(block, '$.ratifications[0].amount') AS DECIMAL(38,0))
+            WHEN json_extract_string(block, '$.ratifications[1].type') = 'block_reward'
+              THEN TRY_CAST(json_extract_string(block, '$.ratifications[1].amount') AS DECIMAL(38,0)) END AS block_reward,
+       CASE WHEN json_extract_string(block, '$.ratifications[0].type') = 'puzzle_reward'
+              THEN TRY_CAST(json_extract_string(block, '$.ratifications[0].amount') AS DECIMAL(38,0))
+            WHEN json_extract_string(block, '$.ratifications[1].type') = 'puzzle_reward'
+              THEN TRY_CAST(json_extract_string(block, '$.ratifications[1].amount') AS DECIMAL(38,0)) END AS puzzle_reward
+FROM kept
+"""
+
+FACT_BLOCKS_SQL = f"""
+SELECT block_id, block_timestamp, CASE WHEN network_id = 0 THEN 'mainnet' END AS network, block_hash,
+       previous_hash, tx_count, round, rounds, coinbase_target, cumulative_proof_target, cumulative_weight,
+       CASE WHEN block_id = 0 THEN 0 ELSE block_reward END AS block_reward,
+       CASE WHEN block_id = 0 THEN 0 ELSE puzzle_reward END AS puzzle_reward
+FROM ({DECODE_BLOCKS_SQL})
+"""
+
+MAX_BLOCK_BY_DATE_SQL = f"""
+WITH daily AS (SELECT CAST(block_timestamp AS DATE) AS block_date, max(block_id) AS block_id
+               FROM ({DECODE_BLOCKS_SQL}) GROUP BY 1)
+SELECT * FROM daily WHERE block_date < (SELECT max(block_date) FROM daily)
+"""
+
+FACT_BLOCK_SOLUTIONS_SQL = f"""
+WITH kept AS ({KEPT_BLOCKS_SQL}),
+sols AS (
+  SELECT block_id,
+         to_timestamp(CAST(json_extract_string(block, '$.header.metadata.timestamp') AS BIGINT)) AS block_timestamp,
+         CASE WHEN json_extract_string(block, '$.ratifications[0].type') = 'puzzle_reward'
+                THEN TRY_CAST(json_extract_string(block, '$.ratifications[0].amount') AS DECIMAL(38,0))
+              WHEN json_extract_string(block, '$.ratifications[1].type') = 'puzzle_reward'
+                THEN TRY_CAST(json_extract_string(block, '$.ratifications[1].amount') AS DECIMAL(38,0)) END
+           AS block_puzzle_reward,
+         unnest(CAST(json_extract(block, '$.solutions.solutions.solutions') AS JSON[])) AS s
+  FROM kept
+), typed AS (
+  SELECT *, TRY_CAST(json_extract_string(s, '$.target') AS DECIMAL(38,0)) AS target FROM sols
+), shared AS (
+  SELECT *, sum(target) OVER (PARTITION BY block_id, block_timestamp) AS total FROM typed
+)
+SELECT block_id, block_timestamp, block_puzzle_reward,
+       json_extract_string(s, '$.partial_solution.address') AS address,
+       json_extract_string(s, '$.partial_solution.counter') AS counter,
+       json_extract_string(s, '$.partial_solution.epoch_hash') AS epoch_hash,
+       json_extract_string(s, '$.partial_solution.solution_id') AS solution_id,
+       target,
+       CAST(round(CAST(target AS DECIMAL(38,12)) / NULLIF(total, 0), 6) * block_puzzle_reward AS DECIMAL(38,6))
+         AS reward_raw,
+       CAST(CAST(round(CAST(target AS DECIMAL(38,12)) / NULLIF(total, 0), 6) * block_puzzle_reward AS DECIMAL(38,6))
+            / 1000000 AS DECIMAL(38,12)) AS reward
+FROM shared
+"""

@@ -126,3 +126,20 @@ def _as_datetime(value) -> _dt.datetime:
     if isinstance(value, _dt.datetime):
         return value
     return _dt.datetime.fromisoformat(str(value))
+
+
+# Reference SQL (DuckDB over ``block_feed``): the landed-height ledger.
+LANDED_HEIGHTS_SQL = """
+WITH parsed AS (
+  SELECT file_name, inserted_timestamp,
+         CASE WHEN json_valid(data) THEN json_extract(data, '$.data') END AS block
+  FROM block_feed
+), usable AS (
+  SELECT TRY_CAST(json_extract_string(block, '$.header.metadata.height') AS BIGINT) AS block_number,
+         file_name, inserted_timestamp
+  FROM parsed WHERE json_type(block) = 'OBJECT' AND NOT json_exists(block, '$.error')
+)
+SELECT block_number, arg_max(file_name, (inserted_timestamp, file_name)) AS file_name,
+       max(inserted_timestamp) AS inserted_timestamp
+FROM usable GROUP BY block_number
+"""

@@ -168,3 +168,83 @@ def ez_prices_hourly(token_px: DataFrame, native_px: DataFrame) -> DataFrame:
         "is_deprecated",
     )
     return token.unionByName(native)
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating each table.
+DIM_LABELS_SQL = """
+SELECT blockchain, creator, address, address_name, label_type, label_subtype, project_name,
+       modified_timestamp, dim_labels_id
+FROM address_labels WHERE blockchain = 'aleo'
+"""
+
+NATIVE_ASSET_METADATA_SQL = """
+SELECT complete_native_asset_metadata_id, asset_id, symbol, name, decimals, blockchain, is_deprecated,
+       provider, source, modified_timestamp
+FROM native_asset_meta WHERE blockchain = 'aleo'
+"""
+
+NATIVE_PRICES_SQL = """
+SELECT complete_native_prices_id, hour, asset_id, symbol, name, decimals, price, blockchain, is_imputed,
+       is_deprecated, provider, modified_timestamp
+FROM native_price_feed WHERE blockchain = 'aleo'
+"""
+
+DIM_ASSET_METADATA_SQL = """
+SELECT complete_provider_asset_metadata_id AS dim_asset_metadata_id, 'aleo' AS token_address, asset_id,
+       symbol, name, 'aleo' AS blockchain, platform_id AS blockchain_id, provider
+FROM provider_asset_meta WHERE asset_id = 'aleo' AND token_address IS NULL
+"""
+
+FACT_PRICES_OHLC_HOURLY_SQL = """
+SELECT asset_id, recorded_hour AS hour, provider, open, high, low, close,
+       complete_provider_prices_id AS fact_prices_ohlc_hourly_id
+FROM provider_price_feed
+WHERE asset_id IN (SELECT asset_id FROM provider_asset_meta WHERE asset_id = 'aleo' AND token_address IS NULL)
+QUALIFY row_number() OVER (PARTITION BY asset_id, recorded_hour, provider
+                           ORDER BY modified_timestamp DESC NULLS FIRST, complete_provider_prices_id DESC) = 1
+"""
+
+TOKEN_ASSET_METADATA_SQL = """
+SELECT complete_token_asset_metadata_id, 'aleo' AS token_address, asset_id, symbol, 'Aleo' AS name, decimals,
+       'aleo' AS blockchain, 'aleo' AS blockchain_name, blockchain_id, is_deprecated, provider
+FROM token_asset_meta WHERE asset_id = 'aleo'
+QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY is_deprecated ASC NULLS LAST,
+        blockchain_id ASC NULLS LAST, complete_token_asset_metadata_id ASC NULLS LAST) = 1
+"""
+
+_TOKEN_PRICE_COLUMNS = """complete_token_prices_id, hour, 'aleo' AS token_address, asset_id, symbol, 'Aleo' AS name,
+       decimals, price, 'aleo' AS blockchain, blockchain_id, is_imputed, is_deprecated"""
+
+TOKEN_PRICES_SQL = f"""
+SELECT {_TOKEN_PRICE_COLUMNS}
+FROM token_price_feed WHERE asset_id = 'aleo'
+QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY is_deprecated ASC NULLS LAST,
+        blockchain_id ASC NULLS LAST, hour DESC NULLS FIRST, complete_token_prices_id ASC NULLS LAST) = 1
+"""
+
+TOKEN_PRICES_PER_HOUR_SQL = f"""
+SELECT {_TOKEN_PRICE_COLUMNS}
+FROM token_price_feed WHERE asset_id = 'aleo'
+QUALIFY row_number() OVER (PARTITION BY asset_id, hour ORDER BY is_deprecated ASC NULLS LAST,
+        blockchain_id ASC NULLS LAST, modified_timestamp DESC NULLS FIRST,
+        complete_token_prices_id ASC NULLS LAST) = 1
+"""
+
+EZ_ASSET_METADATA_SQL = f"""
+SELECT complete_token_asset_metadata_id AS ez_asset_metadata_id, token_address, asset_id, symbol, name,
+       decimals, blockchain, TRUE AS is_native, is_deprecated
+FROM ({TOKEN_ASSET_METADATA_SQL})
+UNION ALL
+SELECT complete_native_asset_metadata_id, NULL, asset_id, symbol, name, decimals, blockchain, TRUE, is_deprecated
+FROM native_asset_meta WHERE blockchain = 'aleo'
+"""
+
+EZ_PRICES_HOURLY_SQL = f"""
+SELECT complete_token_prices_id AS ez_prices_hourly_id, hour, token_address, symbol, name, decimals, price,
+       blockchain, FALSE AS is_native, is_imputed, is_deprecated
+FROM ({TOKEN_PRICES_SQL})
+UNION ALL
+SELECT complete_native_prices_id, hour, NULL, symbol, name, decimals, price, blockchain, TRUE, is_imputed,
+       is_deprecated
+FROM native_price_feed WHERE blockchain = 'aleo'
+"""

@@ -122,7 +122,7 @@ class Lake:
 
     @cached_property
     def fact_transfers(self) -> DataFrame:
-        return T.fact_transfers(self.native_transfers, self.token_transfers)
+        return T.all_transfers(self.trf)
 
     @cached_property
     def tokens(self) -> DataFrame:

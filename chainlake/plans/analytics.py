@@ -79,21 +79,30 @@ def token_transfer_volume_daily(transfers: DataFrame, dim_tokens: DataFrame) ->
 
 
 def address_appearances(txs: DataFrame, transfers: DataFrame) -> DataFrame:
-    """(address, block_timestamp) for every fee payer, transfer sender and transfer receiver."""
+    """(address, block_timestamp) for every fee payer, transfer sender and transfer receiver.
+
+    Sender and receiver come from one pass over the transfers.
+    """
     payers = txs.select(F.col("fee_payer").alias("address"), "block_timestamp")
-    senders = transfers.select(F.col("sender").alias("address"), "block_timestamp")
-    receivers = transfers.select(F.col("receiver").alias("address"), "block_timestamp")
-    return payers.unionByName(senders).unionByName(receivers).where(F.col("address").isNotNull())
+    sides = transfers.select(
+        F.explode(F.array(F.col("sender"), F.col("receiver"))).alias("address"), "block_timestamp"
+    )
+    return payers.unionByName(sides).where(F.col("address").isNotNull())
 
 
 def new_addresses_daily(txs: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Per date: addresses first seen that date, and distinct addresses active that date."""
-    seen = address_appearances(txs, transfers).select("address", _date())
-    per_day = seen.distinct()
-    first = per_day.groupBy("address").agg(F.min("block_date").alias("block_date"))
-    new = first.groupBy("block_date").agg(F.count(F.lit(1)).alias("new_addresses"))
-    active = per_day.groupBy("block_date").agg(F.count(F.lit(1)).alias("active_addresses"))
-    return new.join(active, "block_date").select("block_date", "new_addresses", "active_addresses")
+    """Per date: addresses first seen that date, and distinct addresses active that date.
+
+    The (address, date) pairs are reduced once; a window over each address's dates marks
+    its first date, so both counts come from one aggregation.
+    """
+    per_day = address_appearances(txs, transfers).select("address", _date()).distinct()
+    first = F.min("block_date").over(Window.partitionBy("address"))
+    flagged = per_day.withColumn("__first", F.col("block_date") == first)
+    daily = flagged.groupBy("block_date").agg(
+        F.count_if("__first").alias("new_addresses"), F.count(F.lit(1)).alias("active_addresses")
+    )
+    return daily.where(F.col("new_addresses") > 0).select("block_date", "new_addresses", "active_addresses")
 
 
 def block_interval_daily(fact_blocks: DataFrame) -> DataFrame:

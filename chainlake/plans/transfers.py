@@ -105,6 +105,38 @@ def fact_transfers(native: DataFrame, token: DataFrame) -> DataFrame:
     )
 
 
+def all_transfers(trf: DataFrame) -> DataFrame:
+    """The transfer ledger decoded in one pass over the calls of both programs.
+
+    Equal to ``fact_transfers(native_transfers(trf), token_transfers(trf))``, but each call
+    is read once: the argument positions are chosen per (program, function).
+    """
+    calls = trf.where(
+        F.col("program_id").isin(config.NATIVE_PROGRAM, config.TOKEN_PROGRAM)
+        & F.col("function").isin(*config.TRANSFER_FUNCTIONS)
+    ).withColumn("__args", call_arguments(last_output_value(F.col("outputs_v"))))
+    args = F.col("__args")
+    native = F.col("program_id") == config.NATIVE_PROGRAM
+    npos, tpos = config.NATIVE_POSITIONS, config.TOKEN_POSITIONS
+    amount = F.when(native, chain_integer(_by_function(npos, 2, args), "u64")).otherwise(
+        chain_integer(_by_function(tpos, 3, args), "u128")
+    )
+    return calls.select(
+        "block_id",
+        "block_timestamp",
+        "tx_id",
+        F.col("succeeded").alias("tx_succeeded"),
+        "transition_id",
+        "index",
+        F.col("function").alias("transfer_type"),
+        F.when(native, _by_function(npos, 0, args)).otherwise(_by_function(tpos, 1, args)).alias("sender"),
+        F.when(native, _by_function(npos, 1, args)).otherwise(_by_function(tpos, 2, args)).alias("receiver"),
+        scale_down(amount, 6, 6).alias("amount"),
+        native.alias("is_native"),
+        F.when(native, F.lit(config.NATIVE_TOKEN_ID)).otherwise(_by_function(tpos, 0, args)).alias("token_address"),
+    )
+
+
 TOKEN_SCHEMA = T.StructType(
     [
         T.StructField("tx_id_created", T.StringType()),

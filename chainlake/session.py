@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# All chain timestamps are UTC; dates and hours are cut in UTC.
-UTC_SETTINGS = {
+# Session settings every job assumes.
+# * All chain timestamps are UTC; dates and hours are cut in UTC.
+# * Joins are broadcast only on sizes measured at run time: planning-time estimates are
+#   switched off (an unnested array can be far larger than its estimate) and adaptive
+#   execution converts a join to a broadcast once a side's shuffle output is known to fit.
+SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
 }
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, which every date and hour bucket assumes."""
-    for key, value in UTC_SETTINGS.items():
+    """Apply the session settings: UTC time zone and measured-size broadcasts only."""
+    for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark

@@ -5,7 +5,7 @@ The statements live beside the code of the tables they describe.
 """
 
 from chainlake.operators.sequence import GAP_RANGES_SQL
-from chainlake.plans import blocks, ingest, metrics, prices
+from chainlake.plans import blocks, ingest, metrics, prices, transactions, transfers
 from chainlake.plans.analytics import BLOCK_INTERVAL_DAILY_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -27,4 +27,8 @@ ORACLE_SQL: dict[str, str] = {
     "block_metrics_hourly": metrics.BLOCK_METRICS_HOURLY_SQL,
     "block_interval_daily": BLOCK_INTERVAL_DAILY_SQL,
     "gap_ranges": GAP_RANGES_SQL,
+    "transaction_fees": transactions.TRANSACTION_FEES_SQL,
+    "native_transfers": transfers.NATIVE_TRANSFERS_SQL,
+    "token_transfers": transfers.TOKEN_TRANSFERS_SQL,
+    "tx_metrics_hourly": metrics.TX_METRICS_HOURLY_SQL,
 }

@@ -232,3 +232,75 @@ def dim_programs(
         [(0, None, config.GENESIS_PROGRAM_ID, 0, genesis_source, None)], schema
     ).withColumn("deployment_block_timestamp", F.to_timestamp(F.lit(config.GENESIS_TIMESTAMP)))
     return deployments.select(*schema.names).unionByName(genesis)
+
+
+def _sql():
+    from chainlake.plans.blocks import KEPT_BLOCKS_SQL
+
+    txs = f"""
+WITH kept AS ({KEPT_BLOCKS_SQL}),
+elems AS (
+  SELECT block_id,
+         to_timestamp(CAST(json_extract_string(block, '$.header.metadata.timestamp') AS BIGINT)) AS block_timestamp,
+         unnest(CAST(json_extract(block, '$.transactions') AS JSON[])) AS e
+  FROM kept
+)
+SELECT block_id, block_timestamp, json_extract_string(e, '$.transaction.id') AS tx_id,
+       TRY_CAST(json_extract_string(e, '$.index') AS BIGINT) AS "index",
+       json_extract_string(e, '$.status') AS status, json_extract_string(e, '$.type') AS tx_type,
+       json_extract(e, '$.transaction.fee') AS fee, json_extract(e, '$.transaction.execution') AS execution,
+       json_extract(e, '$.rejected') AS rejected
+FROM elems WHERE json_extract_string(e, '$.transaction.id') IS NOT NULL
+"""
+    args = """CASE WHEN regexp_matches({v}, '(?si)arguments:\\s*\\[(.*?)\\]') THEN
+  string_split(regexp_replace(regexp_replace(regexp_replace(
+    regexp_extract({v}, '(?si)arguments:\\s*\\[(.*?)\\]', 1), '\\s', '', 'g'), '[\\[\\]]', '', 'g'), 'u64$', ''), ',')
+END"""
+    fees = f"""
+WITH txs AS ({txs}),
+f AS (SELECT *, json_extract(fee, '$.transition') AS t FROM txs WHERE fee IS NOT NULL AND json_type(fee) <> 'NULL'),
+pub AS (
+  SELECT tx_id, block_id, sum(TRY_CAST(regexp_replace(v, 'u64$', '') AS DECIMAL(38,0))) AS fee_raw
+  FROM (SELECT tx_id, block_id, json_extract_string(i, '$.type') AS ty, json_extract_string(i, '$.value') AS v
+        FROM (SELECT tx_id, block_id, unnest(CAST(json_extract(t, '$.inputs') AS JSON[])) AS i FROM f))
+  WHERE ty = 'public' AND v LIKE '%u64'
+  GROUP BY tx_id, block_id
+),
+last_out AS (
+  SELECT tx_id, block_id, json_extract_string(t, '$.outputs[#-1].value') AS v FROM f
+)
+SELECT DISTINCT f.block_id, f.block_timestamp, f.tx_id, json_extract_string(t, '$.id') AS transition_id,
+       json_extract_string(t, '$.program') AS program_id, json_extract_string(t, '$.function') AS function,
+       pub.fee_raw, CAST(pub.fee_raw / 1000000 AS DECIMAL(38,6)) AS fee,
+       ({args.format(v='last_out.v')})[1] AS fee_payer, TRUE AS succeeded
+FROM f LEFT JOIN pub ON pub.tx_id = f.tx_id AND pub.block_id = f.block_id
+LEFT JOIN last_out ON last_out.tx_id = f.tx_id AND last_out.block_id = f.block_id
+"""
+    calls = f"""
+WITH txs AS ({txs}),
+acc AS (SELECT block_id, block_timestamp, tx_id, TRUE AS succeeded,
+               unnest(CAST(json_extract(execution, '$.transitions') AS JSON[])) AS t,
+               generate_subscripts(CAST(json_extract(execution, '$.transitions') AS JSON[]), 1) - 1 AS "index"
+        FROM txs),
+rej AS (SELECT block_id, block_timestamp, tx_id, FALSE AS succeeded,
+               unnest(CAST(json_extract(rejected, '$.execution.transitions') AS JSON[])) AS t,
+               generate_subscripts(CAST(json_extract(rejected, '$.execution.transitions') AS JSON[]), 1) - 1 AS "index"
+        FROM txs)
+SELECT block_id, block_timestamp, tx_id, CAST("index" AS BIGINT) AS "index", json_extract_string(t, '$.id') AS transition_id,
+       succeeded, 'execution' AS type, json_extract_string(t, '$.program') AS program_id,
+       json_extract_string(t, '$.function') AS function, t
+FROM (SELECT * FROM acc UNION ALL SELECT * FROM rej)
+"""
+    return txs, fees, calls, args
+
+
+TRANSACTIONS_SQL, TRANSACTION_FEES_SQL, CALLS_SQL, ARGUMENTS_SQL = _sql()
+
+# Reference SQL (DuckDB): the transaction fact table without its message columns.
+FACT_TRANSACTIONS_CORE_SQL = f"""
+WITH txs AS ({TRANSACTIONS_SQL}), fees AS ({TRANSACTION_FEES_SQL})
+SELECT txs.block_id, txs.block_timestamp, txs.tx_id, txs."index", coalesce(txs.status = 'accepted', FALSE) AS tx_succeeded,
+       coalesce(fees.fee, 0) AS fee, fees.fee_payer
+FROM txs LEFT JOIN fees ON fees.tx_id = txs.tx_id
+     AND CAST(fees.block_timestamp AS DATE) = CAST(txs.block_timestamp AS DATE)
+"""

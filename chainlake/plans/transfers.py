@@ -206,3 +206,35 @@ def dim_token_registrations(tokens: DataFrame) -> DataFrame:
 def _input(position: int) -> Column:
     """``value`` of a call input at a 0-based position."""
     return input_value(F.col("inputs_v"), position)
+
+
+def _transfers_sql(program: str, positions: dict, suffix: str, native: bool) -> str:
+    from chainlake.plans.transactions import ARGUMENTS_SQL, CALLS_SQL
+
+    def pick(slot: int) -> str:
+        cases = " ".join(
+            f"WHEN '{fn}' THEN args[{p[slot] + 1}]" for fn, p in positions.items() if p[slot] is not None
+        )
+        return f"CASE function {cases} END"
+
+    slots = (0, 1, 2) if native else (1, 2, 3)
+    amount = (
+        f"CASE WHEN regexp_matches(regexp_replace({pick(slots[2])}, '{suffix}$', ''), '^-?[0-9]{{1,38}}$') "
+        f"THEN CAST(CAST(regexp_replace({pick(slots[2])}, '{suffix}$', '') AS DECIMAL(38,0)) / 1000000 AS DECIMAL(38,6)) END"
+    )
+    token = f"'{config.NATIVE_TOKEN_ID}'" if native else pick(0)
+    fns = ", ".join(f"'{f}'" for f in config.TRANSFER_FUNCTIONS)
+    return f"""
+WITH calls AS ({CALLS_SQL}),
+c AS (SELECT *, {ARGUMENTS_SQL.format(v="json_extract_string(t, '$.outputs[#-1].value')")} AS args
+      FROM calls WHERE program_id = '{program}' AND function IN ({fns}))
+SELECT block_id, block_timestamp, tx_id, transition_id, "index", succeeded AS tx_succeeded, function AS transfer_type,
+       {pick(slots[0])} AS sender, {pick(slots[1])} AS receiver, {amount} AS amount,
+       {'TRUE' if native else 'FALSE'} AS is_native, {token} AS token_id
+FROM c
+"""
+
+
+# Reference SQL (DuckDB): native and registry transfers decoded from call arguments.
+NATIVE_TRANSFERS_SQL = _transfers_sql(config.NATIVE_PROGRAM, config.NATIVE_POSITIONS, "u64", True)
+TOKEN_TRANSFERS_SQL = _transfers_sql(config.TOKEN_PROGRAM, config.TOKEN_POSITIONS, "u128", False)

@@ -35,19 +35,23 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(mid_dir):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(mid_dir, t)}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, duck, mid_dir, name):
-    df = getattr(jobs, name)(spark, mid_dir)
+def test_query_matches_reference_sql(spark, folder, name):
+    df = getattr(jobs, name)(spark, folder)
     got = _rows(df.collect())
-    want = _rows(duck.execute(ORACLE_SQL[name]).fetchall())
+    want = _rows(_duck(folder).execute(ORACLE_SQL[name]).fetchall())
     assert len(got) == len(want)
     assert got == want

@@ -6,7 +6,7 @@ The statements live beside the code of the tables they describe.
 
 from chainlake.operators.sequence import GAP_RANGES_SQL
 from chainlake.plans import blocks, ingest, metrics, prices, transactions, transfers
-from chainlake.plans.analytics import BLOCK_INTERVAL_DAILY_SQL
+from chainlake.plans.analytics import BLOCK_INTERVAL_DAILY_SQL, REPORT_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "dim_labels": prices.DIM_LABELS_SQL,
@@ -31,4 +31,5 @@ ORACLE_SQL: dict[str, str] = {
     "native_transfers": transfers.NATIVE_TRANSFERS_SQL,
     "token_transfers": transfers.TOKEN_TRANSFERS_SQL,
     "tx_metrics_hourly": metrics.TX_METRICS_HOURLY_SQL,
+    **{name: sql for name, sql in REPORT_SQL.items() if not name.endswith("_counts")},
 }

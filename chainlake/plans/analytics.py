@@ -297,3 +297,85 @@ GROUP BY 1
 
 # Reference SQL (DuckDB): daily block production and intervals between consecutive heights.
 BLOCK_INTERVAL_DAILY_SQL = _sql()
+
+
+def _report_sql() -> dict:
+    from chainlake.plans.blocks import FACT_BLOCK_SOLUTIONS_SQL, KEPT_BLOCKS_SQL
+    from chainlake.plans.prices import DIM_LABELS_SQL
+    from chainlake.plans.transactions import CALLS_SQL, FACT_TRANSACTIONS_CORE_SQL
+    from chainlake.plans.transfers import NATIVE_TRANSFERS_SQL, TOKEN_TRANSFERS_SQL
+
+    transfers = f"""SELECT * EXCLUDE (token_id), token_id AS token_address FROM (
+      SELECT * FROM ({NATIVE_TRANSFERS_SQL}) UNION ALL SELECT * FROM ({TOKEN_TRANSFERS_SQL}))"""
+    return {
+        "top_fee_payers": f"""
+SELECT CAST(row_number() OVER (ORDER BY total_fee DESC, fee_payer) AS INTEGER) AS rank, fee_payer, total_fee, transactions
+FROM (SELECT fee_payer, CAST(sum(fee) AS DECIMAL(38,6)) AS total_fee, count(DISTINCT tx_id) AS transactions
+      FROM ({FACT_TRANSACTIONS_CORE_SQL}) WHERE fee_payer IS NOT NULL GROUP BY fee_payer)
+ORDER BY total_fee DESC, fee_payer LIMIT 100
+""",
+        "program_calls_daily": f"""
+SELECT CAST(block_timestamp AS DATE) AS block_date, program_id, function, count(*) AS calls,
+       count(*) FILTER (WHERE succeeded) AS succeeded, count(*) FILTER (WHERE NOT succeeded) AS failed,
+       count(DISTINCT tx_id) AS transactions
+FROM ({CALLS_SQL}) GROUP BY ALL
+""",
+        "validator_batches_daily": f"""
+WITH kept AS ({KEPT_BLOCKS_SQL}),
+r AS (SELECT block_id, to_timestamp(CAST(json_extract_string(block, '$.header.metadata.timestamp') AS BIGINT)) AS ts,
+             unnest(json_keys(block, '$.authority.subdag.subdag')) AS round, block FROM kept),
+b AS (SELECT block_id, ts, round,
+             unnest(CAST(json_extract(block, '$.authority.subdag.subdag."' || round || '"') AS JSON[])) AS x FROM r)
+SELECT CAST(ts AS DATE) AS block_date, json_extract_string(x, '$.batch_header.author') AS author, count(*) AS batches,
+       count(DISTINCT block_id) AS blocks, count(DISTINCT round) AS rounds,
+       CAST(coalesce(sum(json_array_length(x, '$.batch_header.transmission_ids')), 0) AS BIGINT) AS transmissions
+FROM b GROUP BY ALL
+""",
+        "prover_rewards_daily": f"""
+WITH s AS ({FACT_BLOCK_SOLUTIONS_SQL}), l AS ({DIM_LABELS_SQL})
+SELECT CAST(s.block_timestamp AS DATE) AS block_date, s.address, count(*) AS solutions,
+       CAST(sum(s.reward) AS DECIMAL(38,12)) AS reward,
+       (SELECT min(address_name) FROM l WHERE l.address = s.address) AS address_name
+FROM s GROUP BY ALL
+""",
+        "public_credit_flows": f"""
+WITH t AS ({transfers}),
+legs AS (SELECT receiver AS address, amount AS received, 0 AS sent FROM t
+           WHERE is_native AND tx_succeeded AND amount IS NOT NULL AND receiver IS NOT NULL
+         UNION ALL
+         SELECT sender, 0, amount FROM t
+           WHERE is_native AND tx_succeeded AND amount IS NOT NULL AND sender IS NOT NULL)
+SELECT address, CAST(sum(received) AS DECIMAL(38,6)) AS received, CAST(sum(sent) AS DECIMAL(38,6)) AS sent,
+       CAST(sum(received) - sum(sent) AS DECIMAL(38,6)) AS net, count(*) AS legs
+FROM legs GROUP BY address
+""",
+        "labeled_transfers": f"""
+WITH t AS ({transfers}), l AS ({DIM_LABELS_SQL}),
+one AS (SELECT address, arg_min(address_name, (address_name, label_type, project_name)) AS name,
+               arg_min(label_type, (address_name, label_type, project_name)) AS type
+        FROM l GROUP BY address)
+SELECT t.transition_id, t.block_timestamp, t.sender, t.receiver, t.amount, t.token_address,
+       s.name AS sender_label, s.type AS sender_type, r.name AS receiver_label, r.type AS receiver_type
+FROM t LEFT JOIN one s ON s.address = t.sender LEFT JOIN one r ON r.address = t.receiver
+""",
+        "fee_payer_tx_share_hourly": f"""
+WITH f AS (SELECT date_trunc('hour', block_timestamp) AS h, fee_payer, tx_id FROM ({FACT_TRANSACTIONS_CORE_SQL})
+           WHERE fee_payer IS NOT NULL),
+per AS (SELECT h, fee_payer, count(DISTINCT tx_id) AS n FROM f GROUP BY ALL),
+top AS (SELECT * FROM per QUALIFY row_number() OVER (PARTITION BY h ORDER BY n DESC, fee_payer) = 1),
+tot AS (SELECT h, count(DISTINCT tx_id) AS transactions FROM f GROUP BY h)
+SELECT tot.h AS block_timestamp_hour, transactions, top.fee_payer AS top_payer, top.n AS top_transactions,
+       CAST(top.n AS DOUBLE) / transactions AS top_share
+FROM tot JOIN top ON top.h = tot.h
+""",
+        "token_transfer_volume_daily_counts": f"""
+SELECT CAST(block_timestamp AS DATE) AS block_date, token_address, count(*) AS transfers,
+       CAST(sum(amount) AS DECIMAL(38,6)) AS volume, count(*) FILTER (WHERE amount IS NULL) AS private_transfers,
+       count(DISTINCT sender) AS senders, count(DISTINCT receiver) AS receivers
+FROM ({transfers}) WHERE tx_succeeded AND token_address IS NOT NULL GROUP BY ALL
+""",
+    }
+
+
+# Reference SQL (DuckDB) for the reports above, keyed by report name.
+REPORT_SQL = _report_sql()

@@ -5,7 +5,7 @@ The statements live beside the code of the tables they describe.
 """
 
 from chainlake.operators.sequence import GAP_RANGES_SQL
-from chainlake.plans import blocks, ingest, metrics, prices, transactions, transfers
+from chainlake.plans import blocks, defi, ingest, metrics, prices, transactions, transfers
 from chainlake.plans.analytics import BLOCK_INTERVAL_DAILY_SQL, REPORT_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -31,5 +31,9 @@ ORACLE_SQL: dict[str, str] = {
     "native_transfers": transfers.NATIVE_TRANSFERS_SQL,
     "token_transfers": transfers.TOKEN_TRANSFERS_SQL,
     "tx_metrics_hourly": metrics.TX_METRICS_HOURLY_SQL,
+    "token_registrations": transfers.TOKEN_REGISTRATIONS_SQL,
+    "arcane_swaps": defi.ARCANE_SWAPS_SQL,
+    "fact_swaps": defi.FACT_SWAPS_SQL,
+    "liquidity_actions": defi.LIQUIDITY_ACTIONS_SQL,
     **{name: sql for name, sql in REPORT_SQL.items() if not name.endswith("_counts")},
 }

@@ -157,3 +157,62 @@ def fact_liquidity_pool_actions(actions: DataFrame, protocol: str = config.EXCHA
 def _input(position: int) -> Column:
     """``value`` of a call input at a 0-based position."""
     return input_value(F.col("inputs_v"), position)
+
+
+def _defi_sql() -> tuple[str, str, str, str]:
+    from chainlake.plans.transactions import CALLS_SQL
+    from chainlake.plans.transfers import TOKEN_REGISTRATIONS_SQL
+
+    def v(i: int) -> str:
+        return f"json_extract_string(t, '$.inputs[{i}].value')"
+
+    swaps = f"""
+WITH calls AS ({CALLS_SQL}), tokens AS ({TOKEN_REGISTRATIONS_SQL}),
+arcn AS (SELECT *, program_id || '/' || function AS action FROM calls WHERE lower(program_id) LIKE 'arcn%'),
+roots AS (SELECT tx_id, arg_max(action, ("index", action)) AS root_action FROM arcn
+          WHERE lower(function) LIKE '%swap%' GROUP BY tx_id),
+p AS (SELECT r.block_id, r.block_timestamp, r.tx_id, r.succeeded, r."index" AS report_index,
+             replace({v(0)}, 'field', '') AS swapper, {v(2)} AS from_id, {v(3)} AS to_id,
+             TRY_CAST(replace({v(4)}, 'u128', '') AS DOUBLE) AS from_amount_unadj,
+             TRY_CAST(replace({v(5)}, 'u128', '') AS DOUBLE) AS to_amount_unadj, roots.root_action
+      FROM arcn r JOIN roots ON roots.tx_id = r.tx_id
+      WHERE r.program_id = '{config.EXCHANGE_REPORT_PROGRAM}' AND r.function = '{config.EXCHANGE_REPORT_FUNCTION}')
+SELECT p.block_id, p.block_timestamp, p.tx_id, p.succeeded, p.swapper, p.from_amount_unadj,
+       p.from_amount_unadj / pow(10, f.decimals) AS from_amount, f.symbol AS from_symbol, p.from_id,
+       p.to_amount_unadj, p.to_amount_unadj / pow(10, o.decimals) AS to_amount, o.symbol AS to_symbol, p.to_id,
+       p.root_action, p.report_index
+FROM p LEFT JOIN tokens f ON f.token_id = p.from_id LEFT JOIN tokens o ON o.token_id = p.to_id
+"""
+    arcane = f"SELECT * EXCLUDE (report_index) FROM ({swaps})"
+    fact = f"""
+SELECT * EXCLUDE (report_index), '{config.EXCHANGE_PLATFORM}' AS platform FROM ({swaps})
+QUALIFY row_number() OVER (PARTITION BY tx_id, swapper
+                           ORDER BY report_index, from_id, from_symbol, to_symbol) = 1
+"""
+    liquidity = f"""
+WITH calls AS ({CALLS_SQL}), tokens AS ({TOKEN_REGISTRATIONS_SQL}),
+arcn AS (SELECT *, program_id || '/' || function AS action FROM calls
+         WHERE lower(program_id) LIKE 'arcn%' AND lower(function) NOT LIKE '%credits%'),
+roots AS (SELECT tx_id, min(action) AS root_action,
+                 arg_min(CASE WHEN lower(function) LIKE '%add%' THEN 'Add'
+                              WHEN lower(function) LIKE '%remove%' THEN 'Remove' ELSE 'OTHER' END, action)
+                   AS liquidity_action
+          FROM arcn WHERE lower(function) LIKE '%liq%' GROUP BY tx_id),
+p AS (SELECT r.block_id, r.block_timestamp, r.tx_id, r.succeeded, r."index" AS report_index, roots.root_action,
+             roots.liquidity_action, {v(1)} AS liquidity_provider, {v(2)} AS token1_id, {v(3)} AS token2_id,
+             TRY_CAST(split_part({v(4)}, 'u', 1) AS DECIMAL(38,0)) AS token1_amount_unadj,
+             TRY_CAST(split_part({v(5)}, 'u', 1) AS DECIMAL(38,0)) AS token2_amount_unadj
+      FROM arcn r JOIN roots ON roots.tx_id = r.tx_id WHERE r.function = '{config.EXCHANGE_REPORT_FUNCTION}')
+SELECT p.block_id, p.block_timestamp, p.tx_id, p.succeeded, p.root_action, p.liquidity_action, p.liquidity_provider,
+       p.token1_id, a.symbol AS token1_symbol, p.token1_amount_unadj,
+       CAST(p.token1_amount_unadj AS DOUBLE) / pow(10, a.decimals) AS token1_amount,
+       p.token2_id, b.symbol AS token2_symbol, p.token2_amount_unadj,
+       CAST(p.token2_amount_unadj AS DOUBLE) / pow(10, b.decimals) AS token2_amount
+FROM p LEFT JOIN tokens a ON a.token_id = p.token1_id LEFT JOIN tokens b ON b.token_id = p.token2_id
+QUALIFY row_number() OVER (PARTITION BY p.tx_id ORDER BY p.report_index, a.symbol, b.symbol) = 1
+"""
+    return swaps, arcane, fact, liquidity
+
+
+# Reference SQL (DuckDB): swaps (with report index), the published swap table and liquidity actions.
+SWAPS_SQL, ARCANE_SWAPS_SQL, FACT_SWAPS_SQL, LIQUIDITY_ACTIONS_SQL = _defi_sql()

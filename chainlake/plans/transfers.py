@@ -238,3 +238,40 @@ FROM c
 # Reference SQL (DuckDB): native and registry transfers decoded from call arguments.
 NATIVE_TRANSFERS_SQL = _transfers_sql(config.NATIVE_PROGRAM, config.NATIVE_POSITIONS, "u64", True)
 TOKEN_TRANSFERS_SQL = _transfers_sql(config.TOKEN_PROGRAM, config.TOKEN_POSITIONS, "u128", False)
+
+
+def _packed_sql(col: str) -> str:
+    h = f"hex(TRY_CAST({col} AS UHUGEINT))"
+    even = f"CASE WHEN length({h}) % 2 = 1 THEN '0' || {h} ELSE {h} END"
+    return f"CASE WHEN regexp_matches({col}, '^[0-9]{{1,39}}$') THEN try(decode(unhex({even}))) END"
+
+
+def _input_sql(i: int) -> str:
+    return f"json_extract_string(t, '$.inputs[{i}].value')"
+
+
+def _tokens_sql() -> str:
+    from chainlake.plans.transactions import CALLS_SQL
+
+    return f"""
+WITH calls AS ({CALLS_SQL}),
+reg AS (SELECT * FROM calls
+        WHERE program_id = '{config.TOKEN_PROGRAM}' AND function = 'register_token' AND succeeded
+        QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY "index", block_id, transition_id) = 1),
+r AS (SELECT tx_id AS tx_id_created, block_id AS block_id_created, block_timestamp AS block_timestamp_created,
+             {_input_sql(0)} AS token_id, split_part({_input_sql(1)}, 'u', 1) AS name_encoded, split_part({_input_sql(2)}, 'u', 1) AS symbol_encoded,
+             TRY_CAST(split_part({_input_sql(3)}, 'u', 1) AS INTEGER) AS decimals, split_part({_input_sql(4)}, 'u', 1) AS max_supply,
+             TRY_CAST({_input_sql(5)} AS BOOLEAN) AS external_auth_required, {_input_sql(6)} AS external_auth_party
+      FROM reg)
+SELECT tx_id_created, block_id_created, block_timestamp_created, token_id, {_packed_sql('name_encoded')} AS token_name,
+       {_packed_sql('symbol_encoded')} AS symbol, decimals, max_supply, external_auth_required, external_auth_party,
+       name_encoded, symbol_encoded
+FROM r WHERE symbol_encoded IS NOT NULL AND length(symbol_encoded) < 30
+UNION ALL
+SELECT NULL, NULL, NULL, '{config.NATIVE_TOKEN_ID}', '{config.NATIVE_TOKEN_NAME}', '{config.NATIVE_TOKEN_SYMBOL}',
+       {config.NATIVE_TOKEN_DECIMALS}, NULL, FALSE, NULL, NULL, NULL
+"""
+
+
+# Reference SQL (DuckDB): the token registry, names decoded through 128-bit unsigned integers.
+TOKEN_REGISTRATIONS_SQL = _tokens_sql()

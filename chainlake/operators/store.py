@@ -64,6 +64,7 @@ class TableStore:
         keep: tuple[str, ...] = (),
         scope: Column | None = None,
         delete: DataFrame | None = None,
+        parts: list | None = None,
     ) -> None:
         """Delete stored rows whose key is in the batch (only those within ``scope``), insert the batch.
 
@@ -71,6 +72,8 @@ class TableStore:
         every height of a re-delivered block, even if the new version has no rows).
         ``keep`` columns of a replaced row are carried onto the batch row with that key
         (for example the first ``inserted_timestamp``); the batch then needs one row per key.
+        ``parts`` may list the partitions the merge touches when the caller already knows
+        them (it saves one job).
         """
         target = self.read(name)
         if target is None:
@@ -81,11 +84,12 @@ class TableStore:
         in_scope = F.coalesce(scope, F.lit(False)) if scope is not None else F.lit(True)
         doomed = (delete if delete is not None else batch).select(*keys).distinct()
         if partition_col:
-            hit = target.where(in_scope).join(doomed, _match(target, doomed, keys), "left_semi")
-            parts = [
-                r[0]
-                for r in batch.select(partition_col).union(hit.select(partition_col)).distinct().collect()
-            ]
+            if parts is None:
+                hit = target.where(in_scope).join(doomed, _match(target, doomed, keys), "left_semi")
+                parts = [
+                    r[0]
+                    for r in batch.select(partition_col).union(hit.select(partition_col)).distinct().collect()
+                ]
             if not parts:
                 return
             region = target.where(F.col(partition_col).isin(parts))

@@ -12,6 +12,7 @@ stored program calls, never from the raw feed.  Replaying a run changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,16 +122,21 @@ def fold_lines(spark: SparkSession, store: TableStore, lines: DataFrame) -> Data
     winners = cand.checkpoint(eager=True)
     if winners.isEmpty():
         return None
-    store.merge(KEPT, winners, ["network_id", "block_id"], DATE)
     heights = winners.select("block_id", DATE).distinct()
-    dates = [r[0] for r in heights.select(DATE).distinct().collect()]
+    touched = heights.select(DATE)
+    if stored is not None:
+        touched = touched.union(stored.join(heights.select("block_id"), "block_id", "left_semi").select(DATE))
+    dates = [r[0] for r in touched.distinct().collect()]
+    store.merge(KEPT, winners, ["network_id", "block_id"], DATE, parts=dates)
     at_heights = (
         store.read(KEPT)
         .where(F.col(DATE).isin(dates))
         .join(heights.select("block_id"), "block_id", "left_semi")
     )
     kept = B.block_header(B.block_rows(G.parse_feed(_as_feed(at_heights))).drop("line"))
-    return kept.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.touched_dates = dates
+    return kept
 
 
 def refresh_block_tables(store: TableStore, kept: DataFrame) -> dict:
@@ -156,9 +162,11 @@ def refresh_block_tables(store: TableStore, kept: DataFrame) -> dict:
         "fact_transfers": T.fact_transfers(native, token),
     }
     old_txs = None
+    dates = getattr(kept, "touched_dates", None)
     stored_txs = store.read("decode_transactions")
     if stored_txs is not None:
-        dates = [r[0] for r in heights.select(DATE).distinct().collect()]
+        if dates is None:
+            dates = [r[0] for r in heights.select(DATE).distinct().collect()]
         old_txs = (
             stored_txs.where(F.col(DATE).isin(dates))
             .join(heights.select("block_id"), "block_id", "left_semi")
@@ -166,10 +174,30 @@ def refresh_block_tables(store: TableStore, kept: DataFrame) -> dict:
         )
     new_txs = tables["decode_transactions"].select("tx_id")
     touched_txs = (new_txs if old_txs is None else new_txs.union(old_txs)).distinct().checkpoint(eager=True)
-    for name, df in tables.items():
-        store.merge(name, _dated(df), ["block_id"], DATE, delete=heights.select("block_id"))
+    _each(lambda item: store.merge(item[0], _dated(item[1]), ["block_id"], DATE,
+                                   delete=heights.select("block_id"), parts=dates), tables.items())
     bounds = kept.agg(F.min("block_timestamp").alias("lo")).first()
-    return {"touched_txs": touched_txs, "lo": bounds["lo"]}
+    # Registry and exchange tables change only through their programs' calls or deployments.
+    program = F.col("program_id")
+    registry = not (
+        tables["fact_transitions"]
+        .where((program == config.TOKEN_PROGRAM) | F.lower(program).startswith(config.EXCHANGE_PROGRAM_PREFIX))
+        .isEmpty()
+        and tables["program_deployments"].isEmpty()
+        and (stored_txs is None or old_txs.isEmpty())
+    )
+    return {"touched_txs": touched_txs, "lo": bounds["lo"], "registry": registry}
+
+
+# Independent table writes are submitted together: each is a few small Spark jobs, and
+# the scheduler runs jobs from several threads side by side.
+WRITERS = 4
+
+
+def _each(fn, items) -> None:
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        for future in [pool.submit(fn, item) for item in items]:
+            future.result()
 
 
 def refresh_fact_transactions(store: TableStore, touched_txs: DataFrame, lo) -> None:
@@ -213,8 +241,7 @@ def refresh_registry(spark: SparkSession, store: TableStore, genesis_source: str
         "fact_liquidity_pool_actions": D.fact_liquidity_pool_actions(liq),
         "dim_programs": X.dim_programs(spark, deps, genesis_source),
     }
-    for name, df in out.items():
-        store.spark_overwrite_all(name, df, None)
+    _each(lambda item: store.spark_overwrite_all(item[0], item[1], None), out.items())
 
 
 def refresh_hourly(store: TableStore, prices: DataFrame, as_of, block_lo, tx_lo, prev_as_of,
@@ -259,7 +286,8 @@ def run_once(spark: SparkSession, store: TableStore, lines: DataFrame, prices: D
         return False
     touched = refresh_block_tables(store, kept)
     refresh_fact_transactions(store, touched["touched_txs"], touched["lo"])
-    refresh_registry(spark, store)
+    if touched["registry"] or store.read("dim_programs") is None:
+        refresh_registry(spark, store)
     if refresh_metrics:
         refresh_hourly(store, prices, as_of, touched["lo"], touched["lo"], prev_as_of)
     kept.unpersist()

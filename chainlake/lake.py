@@ -2,7 +2,7 @@
 
 ``Lake`` reads the landed feed and the shared feeds from one folder (one Parquet table
 per name) and builds every chain table lazily, each from the tables it depends on, in
-the lineage order of the published warehouse:
+lineage order:
 
     feed -> parsed lines -> kept blocks -> blocks, batches, solutions
                                        -> transactions -> calls -> transfers, tokens, swaps

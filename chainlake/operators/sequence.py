@@ -66,5 +66,5 @@ FROM pairs WHERE block_id - prev > 1
 """
 
 
-# Reference SQL (DuckDB): missing height ranges of the published blocks.
+# Check SQL (DuckDB): missing height ranges of the published blocks.
 GAP_RANGES_SQL = _gap_ranges_sql()

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, keyed by query name.
+"""Check SQL (DuckDB dialect) stating what some queries return, keyed by query name.
 
 Each statement runs over the landed tables registered as views under their own names.
 The statements live beside the code of the tables they describe.

@@ -295,7 +295,7 @@ GROUP BY 1
     return interval
 
 
-# Reference SQL (DuckDB): daily block production and intervals between consecutive heights.
+# Check SQL (DuckDB): daily block production and intervals between consecutive heights.
 BLOCK_INTERVAL_DAILY_SQL = _sql()
 
 
@@ -377,5 +377,5 @@ FROM ({transfers}) WHERE tx_succeeded AND token_address IS NOT NULL GROUP BY ALL
     }
 
 
-# Reference SQL (DuckDB) for the reports above, keyed by report name.
+# Check SQL (DuckDB) for the reports above, keyed by report name.
 REPORT_SQL = _report_sql()

@@ -188,7 +188,7 @@ def recent_window(df: DataFrame, tips: DataFrame, n: int = 3, ts_col: str = "blo
     )
 
 
-# Reference SQL (DuckDB over the ``block_feed`` table): the latest arrival of each block.
+# Check SQL (DuckDB over the ``block_feed`` table): the latest arrival of each block.
 KEPT_BLOCKS_SQL = """
 WITH parsed AS (
   SELECT data AS line, file_name, inserted_timestamp,

@@ -214,5 +214,5 @@ QUALIFY row_number() OVER (PARTITION BY p.tx_id ORDER BY p.report_index, a.symbo
     return swaps, arcane, fact, liquidity
 
 
-# Reference SQL (DuckDB): swaps (with report index), the published swap table and liquidity actions.
+# Check SQL (DuckDB): swaps (with report index), the published swap table and liquidity actions.
 SWAPS_SQL, ARCANE_SWAPS_SQL, FACT_SWAPS_SQL, LIQUIDITY_ACTIONS_SQL = _defi_sql()

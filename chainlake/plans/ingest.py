@@ -128,7 +128,7 @@ def _as_datetime(value) -> _dt.datetime:
     return _dt.datetime.fromisoformat(str(value))
 
 
-# Reference SQL (DuckDB over ``block_feed``): the landed-height ledger.
+# Check SQL (DuckDB over ``block_feed``): the landed-height ledger.
 LANDED_HEIGHTS_SQL = """
 WITH parsed AS (
   SELECT file_name, inserted_timestamp,

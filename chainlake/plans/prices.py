@@ -170,7 +170,7 @@ def ez_prices_hourly(token_px: DataFrame, native_px: DataFrame) -> DataFrame:
     return token.unionByName(native)
 
 
-# Reference SQL (DuckDB, tables as views under their own names) stating each table.
+# Check SQL (DuckDB, tables as views under their own names) stating each table.
 DIM_LABELS_SQL = """
 SELECT blockchain, creator, address, address_name, label_type, label_subtype, project_name,
        modified_timestamp, dim_labels_id

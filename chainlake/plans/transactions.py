@@ -296,7 +296,7 @@ FROM (SELECT * FROM acc UNION ALL SELECT * FROM rej)
 
 TRANSACTIONS_SQL, TRANSACTION_FEES_SQL, CALLS_SQL, ARGUMENTS_SQL = _sql()
 
-# Reference SQL (DuckDB): the transaction fact table without its message columns.
+# Check SQL (DuckDB): the transaction fact table without its message columns.
 FACT_TRANSACTIONS_CORE_SQL = f"""
 WITH txs AS ({TRANSACTIONS_SQL}), fees AS ({TRANSACTION_FEES_SQL})
 SELECT txs.block_id, txs.block_timestamp, txs.tx_id, txs."index", coalesce(txs.status = 'accepted', FALSE) AS tx_succeeded,

@@ -235,7 +235,7 @@ FROM c
 """
 
 
-# Reference SQL (DuckDB): native and registry transfers decoded from call arguments.
+# Check SQL (DuckDB): native and registry transfers decoded from call arguments.
 NATIVE_TRANSFERS_SQL = _transfers_sql(config.NATIVE_PROGRAM, config.NATIVE_POSITIONS, "u64", True)
 TOKEN_TRANSFERS_SQL = _transfers_sql(config.TOKEN_PROGRAM, config.TOKEN_POSITIONS, "u128", False)
 
@@ -273,5 +273,5 @@ SELECT NULL, NULL, NULL, '{config.NATIVE_TOKEN_ID}', '{config.NATIVE_TOKEN_NAME}
 """
 
 
-# Reference SQL (DuckDB): the token registry, names decoded through 128-bit unsigned integers.
+# Check SQL (DuckDB): the token registry, names decoded through 128-bit unsigned integers.
 TOKEN_REGISTRATIONS_SQL = _tokens_sql()

@@ -16,7 +16,7 @@ def test_latest_per_key_nulls_and_ties(spark):
         [(1, None, "a"), (1, 5, "b"), (None, 1, "c"), (None, 1, "b"), (2, 3, "z")], "k int, t int, f string"
     )
     got = {r.k: (r.t, r.f) for r in latest_per_key(df, ["k"], ["t desc"]).collect()}
-    # Descending puts NULL first, as the warehouse does; ties fall to the other columns.
+    # Descending puts NULL first; remaining ties fall to the other columns.
     assert got == {1: (None, "a"), None: (1, "b"), 2: (3, "z")}
 
 

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each query with check SQL returns the same rows as DuckDB running that SQL."""
 
 import datetime as dt
 import math
@@ -49,7 +49,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, folder, name):
+def test_query_matches_check_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, folder)
     got = _rows(df.collect())
     want = _rows(_duck(folder).execute(ORACLE_SQL[name]).fetchall())

@@ -55,16 +55,18 @@ def spread(feed: DataFrame, spark: SparkSession) -> DataFrame:
 def read_feed_files(spark: SparkSession, root: str, modified_after: str | None = None) -> DataFrame:
     """Raw JSON-lines feed files under ``root``: one row per line, without schema inference.
 
-    ``file_name`` is the path below ``root`` and ``inserted_timestamp`` the file's
-    modification (registration) time.  ``modified_after`` skips older files at listing time.
+    ``file_name`` is the path from the feed root's own folder down (``feed/blocks/...`` for
+    a root named ``feed``), so the request partition is its 4th segment; ``inserted_timestamp``
+    is the file's modification (registration) time.  ``modified_after`` skips older files at
+    listing time.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if modified_after:
         reader = reader.option("modifiedAfter", modified_after)
     lines = reader.text(root)
-    root_prefix = root.rstrip("/") + "/"
+    parent = root.rstrip("/").rsplit("/", 1)[0] + "/"
     file_name = F.regexp_replace(
-        F.col("_metadata.file_path"), r"^.*?" + _escape(root_prefix.split("://")[-1]), ""
+        F.col("_metadata.file_path"), r"^.*?" + _escape(parent.split("://")[-1]), ""
     )
     return lines.select(
         F.col("value").alias("data"),

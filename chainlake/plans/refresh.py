@@ -20,6 +20,7 @@ from pyspark.storagelevel import StorageLevel
 
 from chainlake import config
 from chainlake.functions.chain import vget
+from chainlake.functions.keys import audit_columns
 from chainlake.operators.dedup import latest_per_key
 from chainlake.operators.store import TableStore
 from chainlake.plans import blocks as B
@@ -43,6 +44,40 @@ REGISTRY_TABLES = [
     "token_registrations", "dim_token_registrations", "arcane_swaps", "fact_swaps",
     "liquidity_actions", "fact_liquidity_pool_actions", "dim_programs",
 ]
+# Columns hashed into each stored table's row key (``<table>_id``).
+ROW_KEYS = {
+    "decode_blocks": ["block_id"],
+    "fact_blocks": ["block_id"],
+    "fact_block_round_batches": ["block_id", "batch_id"],
+    "fact_block_solutions": ["block_id", "solution_id"],
+    "decode_transactions": ["tx_id"],
+    "fact_transitions": ["transition_id"],
+    "transaction_fees": ["tx_id", "transition_id"],
+    "program_deployments": ["program_id", "edition"],
+    "native_transfers": ["tx_id", "transition_id", "transfer_type"],
+    "token_transfers": ["tx_id", "transition_id", "transfer_type"],
+    "fact_transfers": ["tx_id", "transition_id", "transfer_type"],
+    "fact_transactions": ["tx_id"],
+    "token_registrations": ["token_id"],
+    "dim_token_registrations": ["token_id"],
+    "arcane_swaps": ["tx_id", "from_id"],
+    "fact_swaps": ["tx_id", "platform", "swapper"],
+    "liquidity_actions": ["tx_id", "token1_id", "token2_id"],
+    "fact_liquidity_pool_actions": ["tx_id", "liquidity_pool_protocol", "token1_id", "token2_id"],
+    "dim_programs": ["program_id", "edition"],
+    "ez_core_metrics_hourly": ["block_timestamp_hour"],
+}
+
+
+def keyed(name: str, df: DataFrame, as_of, run_id: str) -> DataFrame:
+    """Add the table's hashed row key and audit columns (first insert time is kept on merge)."""
+    return audit_columns(df, ROW_KEYS[name], f"{name}_id", as_of, run_id)
+
+
+def _run_id(as_of) -> str:
+    return f"refresh-{as_of}"
+
+
 CHAIN_TABLES = BLOCK_TABLES[:8] + ["fact_transactions"] + BLOCK_TABLES[8:] + REGISTRY_TABLES + [
     "ez_core_metrics_hourly"
 ]
@@ -139,7 +174,7 @@ def fold_lines(spark: SparkSession, store: TableStore, lines: DataFrame) -> Data
     return kept
 
 
-def refresh_block_tables(store: TableStore, kept: DataFrame) -> dict:
+def refresh_block_tables(store: TableStore, kept: DataFrame, as_of=None) -> dict:
     """Rewrite every per-block table for the touched heights; return the touched bounds."""
     heights = _dated(kept).select("block_id", DATE).distinct()
     txf = X.transactions_frame(kept)
@@ -174,8 +209,10 @@ def refresh_block_tables(store: TableStore, kept: DataFrame) -> dict:
         )
     new_txs = tables["decode_transactions"].select("tx_id")
     touched_txs = (new_txs if old_txs is None else new_txs.union(old_txs)).distinct().checkpoint(eager=True)
-    _each(lambda item: store.merge(item[0], _dated(item[1]), ["block_id"], DATE,
-                                   delete=heights.select("block_id"), parts=dates), tables.items())
+    stamp = as_of if as_of is not None else F.current_timestamp()
+    _each(lambda item: store.merge(item[0], _dated(keyed(item[0], item[1], stamp, _run_id(as_of))), ["block_id"],
+                                   DATE, keep=("inserted_timestamp",), delete=heights.select("block_id"),
+                                   parts=dates), tables.items())
     bounds = kept.agg(F.min("block_timestamp").alias("lo")).first()
     # Registry and exchange tables change only through their programs' calls or deployments.
     program = F.col("program_id")
@@ -200,7 +237,7 @@ def _each(fn, items) -> None:
             future.result()
 
 
-def refresh_fact_transactions(store: TableStore, touched_txs: DataFrame, lo) -> None:
+def refresh_fact_transactions(store: TableStore, touched_txs: DataFrame, lo, as_of=None) -> None:
     """Recompute fact rows of touched transaction ids dated on or after the earliest touched date."""
     if lo is None:
         return
@@ -208,11 +245,15 @@ def refresh_fact_transactions(store: TableStore, touched_txs: DataFrame, lo) ->
     scope = F.col(DATE) >= F.lit(day)
     txs = store.read("decode_transactions").where(scope).join(touched_txs, "tx_id", "left_semi")
     fees = store.read("transaction_fees").where(scope).join(touched_txs, "tx_id", "left_semi")
-    fact = _dated(X.fact_transactions(txs.drop(DATE), fees.drop(DATE)))
-    store.merge("fact_transactions", fact, ["tx_id"], DATE, scope=scope, delete=touched_txs)
+    business = X.fact_transactions(txs.select(*X.TRANSACTION_COLUMNS), fees.select(*X.FEE_COLUMNS))
+    stamp = as_of if as_of is not None else F.current_timestamp()
+    fact = _dated(keyed("fact_transactions", business, stamp, _run_id(as_of)))
+    store.merge("fact_transactions", fact, ["tx_id"], DATE, keep=("inserted_timestamp",), scope=scope,
+                delete=touched_txs)
 
 
-def refresh_registry(spark: SparkSession, store: TableStore, genesis_source: str = X.DEFAULT_GENESIS_SOURCE) -> None:
+def refresh_registry(spark: SparkSession, store: TableStore, genesis_source: str = X.DEFAULT_GENESIS_SOURCE,
+                     as_of=None) -> None:
     """Rebuild token, exchange and program tables from stored calls (filtered scans)."""
     stored = store.read("fact_transitions")
     if stored is None:
@@ -221,7 +262,7 @@ def refresh_registry(spark: SparkSession, store: TableStore, genesis_source: str
         stored.where(
             (F.col("program_id") == config.TOKEN_PROGRAM)
             | F.lower("program_id").startswith(config.EXCHANGE_PROGRAM_PREFIX)
-        ).drop(DATE)
+        ).select(*X.CALL_COLUMNS)
     )
     tokens = T.token_registrations(spark, calls).checkpoint(eager=True)
     swaps = D.swaps_frame(calls, tokens)
@@ -230,7 +271,7 @@ def refresh_registry(spark: SparkSession, store: TableStore, genesis_source: str
     if deps is None:
         deps = spark.createDataFrame([], X.DEPLOYMENT_SCHEMA)
     else:
-        deps = deps.drop(DATE).withColumnRenamed(
+        deps = deps.withColumnRenamed(
             "block_timestamp", "deployment_block_timestamp").withColumnRenamed("block_id", "deployment_block_id")
     out = {
         "token_registrations": tokens,
@@ -241,7 +282,20 @@ def refresh_registry(spark: SparkSession, store: TableStore, genesis_source: str
         "fact_liquidity_pool_actions": D.fact_liquidity_pool_actions(liq),
         "dim_programs": X.dim_programs(spark, deps, genesis_source),
     }
-    _each(lambda item: store.spark_overwrite_all(item[0], item[1], None), out.items())
+    stamp = as_of if as_of is not None else F.current_timestamp()
+
+    def write(item):
+        name, df = item
+        new = keyed(name, df, stamp, _run_id(as_of))
+        old = store.read(name)
+        if old is not None:
+            # Rows whose key was stored before keep their first insert time.
+            first = old.groupBy(f"{name}_id").agg(F.min("inserted_timestamp").alias("__first"))
+            new = new.join(first, f"{name}_id", "left").withColumn(
+                "inserted_timestamp", F.coalesce("__first", "inserted_timestamp")).drop("__first")
+        store.spark_overwrite_all(name, new, None)
+
+    _each(write, out.items())
 
 
 def refresh_hourly(store: TableStore, prices: DataFrame, as_of, block_lo, tx_lo, prev_as_of,
@@ -266,7 +320,9 @@ def refresh_hourly(store: TableStore, prices: DataFrame, as_of, block_lo, tx_lo,
         H.block_metrics_hourly(blocks.where(since), as_of),
         H.tx_metrics_hourly(txs.where(since), as_of),
         prices,
-    ).withColumn(DATE, F.to_date("block_timestamp_hour"))
+    )
+    hourly = keyed("ez_core_metrics_hourly", hourly, as_of, _run_id(as_of)).withColumn(
+        DATE, F.to_date("block_timestamp_hour"))
     store.replace_range("ez_core_metrics_hourly", hourly, DATE, day.date())
 
 
@@ -284,10 +340,10 @@ def run_once(spark: SparkSession, store: TableStore, lines: DataFrame, prices: D
         if refresh_metrics and prev_as_of is not None:
             refresh_hourly(store, prices, as_of, None, None, prev_as_of)
         return False
-    touched = refresh_block_tables(store, kept)
-    refresh_fact_transactions(store, touched["touched_txs"], touched["lo"])
+    touched = refresh_block_tables(store, kept, as_of)
+    refresh_fact_transactions(store, touched["touched_txs"], touched["lo"], as_of)
     if touched["registry"] or store.read("dim_programs") is None:
-        refresh_registry(spark, store)
+        refresh_registry(spark, store, as_of=as_of)
     if refresh_metrics:
         refresh_hourly(store, prices, as_of, touched["lo"], touched["lo"], prev_as_of)
     kept.unpersist()

@@ -18,6 +18,19 @@ from chainlake.functions.chain import (
 
 PROGRAM_PATTERN = r"program\s+(\S+);"
 
+TRANSACTION_COLUMNS = [
+    "block_id", "block_timestamp", "tx_id", "index", "status", "tx_type", "fee_msg", "execution_msg",
+    "deployment_msg", "owner_msg", "finalize_msg", "rejected_msg", "program_id", "transition_count",
+]
+FEE_COLUMNS = [
+    "block_id", "block_timestamp", "tx_id", "transition_id", "program_id", "function", "fee_raw", "fee",
+    "fee_payer", "succeeded",
+]
+CALL_COLUMNS = [
+    "block_id", "block_timestamp", "tx_id", "index", "transition_id", "succeeded", "type", "program_id",
+    "function", "inputs", "outputs",
+]
+
 
 def transactions_frame(kept: DataFrame) -> DataFrame:
     """One row per transaction element with a non-NULL id, message variants kept for children."""

@@ -126,11 +126,12 @@ def new_lines(feed: DataFrame, store: TableStore, as_of=None,
     return rows
 
 
-def fold_lines(spark: SparkSession, store: TableStore, lines: DataFrame) -> DataFrame | None:
+def fold_lines(spark: SparkSession, store: TableStore, lines: DataFrame) -> tuple[DataFrame, list] | None:
     """Merge the newest arrival of each block into the stored kept lines.
 
     Returns the kept blocks (decoded, with their variant) at every touched height, across
-    networks, persisted for reuse by all child tables; None when nothing changed.
+    networks, persisted for reuse by all child tables, and the touched dates; None when
+    nothing changed.
     """
     parsed = G.parse_feed(lines)
     cand = latest_per_key(
@@ -169,12 +170,10 @@ def fold_lines(spark: SparkSession, store: TableStore, lines: DataFrame) -> Data
         .join(heights.select("block_id"), "block_id", "left_semi")
     )
     kept = B.block_header(B.block_rows(G.parse_feed(_as_feed(at_heights))).drop("line"))
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.touched_dates = dates
-    return kept
+    return kept.persist(StorageLevel.MEMORY_AND_DISK), dates
 
 
-def refresh_block_tables(store: TableStore, kept: DataFrame, as_of=None) -> dict:
+def refresh_block_tables(store: TableStore, kept: DataFrame, dates: list, as_of=None) -> dict:
     """Rewrite every per-block table for the touched heights; return the touched bounds."""
     heights = _dated(kept).select("block_id", DATE).distinct()
     txf = X.transactions_frame(kept)
@@ -197,11 +196,8 @@ def refresh_block_tables(store: TableStore, kept: DataFrame, as_of=None) -> dict
         "fact_transfers": T.fact_transfers(native, token),
     }
     old_txs = None
-    dates = getattr(kept, "touched_dates", None)
     stored_txs = store.read("decode_transactions")
     if stored_txs is not None:
-        if dates is None:
-            dates = [r[0] for r in heights.select(DATE).distinct().collect()]
         old_txs = (
             stored_txs.where(F.col(DATE).isin(dates))
             .join(heights.select("block_id"), "block_id", "left_semi")
@@ -335,12 +331,13 @@ def _naive(value) -> _dt.datetime:
 def run_once(spark: SparkSession, store: TableStore, lines: DataFrame, prices: DataFrame, as_of,
              prev_as_of=None, refresh_metrics: bool = True) -> bool:
     """One refresh over the given new lines.  Returns whether any block changed."""
-    kept = fold_lines(spark, store, lines)
-    if kept is None:
+    folded = fold_lines(spark, store, lines)
+    if folded is None:
         if refresh_metrics and prev_as_of is not None:
             refresh_hourly(store, prices, as_of, None, None, prev_as_of)
         return False
-    touched = refresh_block_tables(store, kept, as_of)
+    kept, dates = folded
+    touched = refresh_block_tables(store, kept, dates, as_of)
     refresh_fact_transactions(store, touched["touched_txs"], touched["lo"], as_of)
     if touched["registry"] or store.read("dim_programs") is None:
         refresh_registry(spark, store, as_of=as_of)

@@ -51,10 +51,11 @@ def run_block_stream(spark: SparkSession, landing_dir: str, store_root: str, che
     store = TableStore(spark, store_root)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        kept = R.fold_lines(spark, store, batch)
-        if kept is None:
+        folded = R.fold_lines(spark, store, batch)
+        if folded is None:
             return
-        touched = R.refresh_block_tables(store, kept)
+        kept, dates = folded
+        touched = R.refresh_block_tables(store, kept, dates)
         R.refresh_fact_transactions(store, touched["touched_txs"], touched["lo"])
         kept.unpersist()
 
@@ -98,10 +99,11 @@ def run_tx_metrics_stream(spark: SparkSession, landing_dir: str, store_root: str
     store = TableStore(spark, store_root)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        kept = R.fold_lines(spark, store, batch)
-        if kept is None:
+        folded = R.fold_lines(spark, store, batch)
+        if folded is None:
             return
-        touched = R.refresh_block_tables(store, kept)
+        kept, dates = folded
+        touched = R.refresh_block_tables(store, kept, dates)
         R.refresh_fact_transactions(store, touched["touched_txs"], touched["lo"])
         kept.unpersist()
         lo = touched["lo"]

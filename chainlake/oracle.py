@@ -6,7 +6,7 @@ The statements live beside the code of the tables they describe.
 
 from chainlake.operators.sequence import GAP_RANGES_SQL
 from chainlake.plans import blocks, defi, ingest, metrics, prices, transactions, transfers
-from chainlake.plans.analytics import BLOCK_INTERVAL_DAILY_SQL, REPORT_SQL
+from chainlake.plans.analytics import BLOCK_INTERVAL_DAILY_SQL, MORE_SQL, REPORT_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "dim_labels": prices.DIM_LABELS_SQL,
@@ -36,4 +36,5 @@ ORACLE_SQL: dict[str, str] = {
     "fact_swaps": defi.FACT_SWAPS_SQL,
     "liquidity_actions": defi.LIQUIDITY_ACTIONS_SQL,
     **{name: sql for name, sql in REPORT_SQL.items() if not name.endswith("_counts")},
+    **MORE_SQL,
 }

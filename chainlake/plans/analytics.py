@@ -379,3 +379,82 @@ FROM ({transfers}) WHERE tx_succeeded AND token_address IS NOT NULL GROUP BY ALL
 
 # Check SQL (DuckDB) for the reports above, keyed by report name.
 REPORT_SQL = _report_sql()
+
+
+def _more_sql() -> dict:
+    from chainlake.plans.blocks import DECODE_BLOCKS_SQL, FACT_BLOCKS_SQL, MAX_BLOCK_BY_DATE_SQL
+    from chainlake.plans.metrics import BLOCK_METRICS_HOURLY_SQL, TX_METRICS_HOURLY_SQL
+    from chainlake.plans.prices import DIM_LABELS_SQL, EZ_PRICES_HOURLY_SQL
+    from chainlake.plans.transactions import TRANSACTIONS_SQL
+    from chainlake.plans.transfers import NATIVE_TRANSFERS_SQL, TOKEN_REGISTRATIONS_SQL, TOKEN_TRANSFERS_SQL
+
+    transfers = f"""SELECT * EXCLUDE (token_id), token_id AS token_address FROM (
+      SELECT * FROM ({NATIVE_TRANSFERS_SQL}) UNION ALL SELECT * FROM ({TOKEN_TRANSFERS_SQL}))"""
+    dim_tokens = f"""SELECT * FROM ({TOKEN_REGISTRATIONS_SQL})
+      QUALIFY row_number() OVER (PARTITION BY token_id ORDER BY block_id_created DESC NULLS LAST,
+                                 tx_id_created DESC NULLS LAST) = 1"""
+    native_px = f"""SELECT hour, price FROM ({EZ_PRICES_HOURLY_SQL}) WHERE symbol = 'ALEO' AND token_address IS NULL"""
+    return {
+        "ez_core_metrics_hourly": f"""
+SELECT b.block_timestamp_hour, block_id_min, block_id_max, block_count, transaction_count, transaction_count_success,
+       transaction_count_failed, unique_from_count, total_fees AS total_fees_native,
+       CAST(round(CAST(total_fees AS DECIMAL(19,6)) * CAST(p.price AS DECIMAL(18,12)), 2) AS DECIMAL(38,2))
+         AS total_fees_usd
+FROM ({BLOCK_METRICS_HOURLY_SQL}) b JOIN ({TX_METRICS_HOURLY_SQL}) t USING (block_timestamp_hour)
+LEFT JOIN ({native_px}) p ON p.hour = b.block_timestamp_hour
+""",
+        "dim_token_registrations": dim_tokens,
+        "token_transfer_volume_daily": f"""
+SELECT CAST(block_timestamp AS DATE) AS block_date, token_address,
+       (SELECT symbol FROM ({dim_tokens}) d WHERE d.token_id = t.token_address) AS symbol,
+       count(*) AS transfers, CAST(sum(amount) AS DECIMAL(38,6)) AS volume,
+       count(*) FILTER (WHERE amount IS NULL) AS private_transfers,
+       count(DISTINCT sender) AS senders, count(DISTINCT receiver) AS receivers
+FROM ({transfers}) t WHERE tx_succeeded AND token_address IS NOT NULL GROUP BY ALL
+""",
+        "daily_native_volume_usd": f"""
+WITH px AS (SELECT hour, avg(price) AS price FROM ({native_px}) WHERE price IS NOT NULL GROUP BY hour),
+t AS (SELECT * FROM ({transfers}) WHERE is_native AND tx_succeeded AND amount IS NOT NULL)
+SELECT CAST(t.block_timestamp AS DATE) AS block_date, count(*) AS transfers, CAST(sum(amount) AS DECIMAL(38,6)) AS volume,
+       round(sum(CAST(amount AS DOUBLE) * px.price), 2) AS volume_usd, count(*) FILTER (WHERE px.price IS NULL) AS unpriced
+FROM t LEFT JOIN px ON px.hour = date_trunc('hour', t.block_timestamp) GROUP BY 1
+""",
+        "exchange_flows_daily": f"""
+WITH cex AS (SELECT address, min(project_name) AS project FROM ({DIM_LABELS_SQL}) WHERE label_type = 'cex' GROUP BY address),
+t AS (SELECT t.*, s.address AS sa, s.project AS sp, r.address AS ra, r.project AS rp
+      FROM ({transfers}) t LEFT JOIN cex s ON s.address = t.sender LEFT JOIN cex r ON r.address = t.receiver
+      WHERE is_native AND tx_succeeded AND amount IS NOT NULL),
+flows AS (
+  SELECT CAST(block_timestamp AS DATE) AS block_date, rp AS project_name, amount AS inflow, NULL AS outflow FROM t
+  WHERE ra IS NOT NULL AND NOT (sa IS NOT NULL AND sp IS NOT DISTINCT FROM rp)
+  UNION ALL
+  SELECT CAST(block_timestamp AS DATE), sp, NULL, amount FROM t
+  WHERE sa IS NOT NULL AND NOT (ra IS NOT NULL AND sp IS NOT DISTINCT FROM rp))
+SELECT block_date, project_name, CAST(coalesce(sum(inflow), 0) AS DECIMAL(38,6)) AS inflow,
+       CAST(coalesce(sum(outflow), 0) AS DECIMAL(38,6)) AS outflow
+FROM flows GROUP BY ALL
+""",
+        "block_height_gaps": f"""
+WITH b AS (SELECT block_id FROM ({DECODE_BLOCKS_SQL})
+           WHERE CAST(block_timestamp AS DATE) <= CAST((SELECT max(inserted_timestamp) FROM block_feed) AS DATE) - 1),
+p AS (SELECT block_id, lag(block_id) OVER (ORDER BY block_id) AS prev FROM b)
+SELECT prev AS prev_block_id, block_id, block_id - prev - 1 AS gap FROM p WHERE prev IS NOT NULL AND block_id - prev <> 1
+""",
+        "duplicate_keys": f"""
+SELECT network_id, block_id, count(*) AS n FROM ({DECODE_BLOCKS_SQL}) GROUP BY ALL HAVING count(*) > 1
+""",
+        "tx_count_gaps": f"""
+WITH c AS (SELECT block_id AS b, count(DISTINCT tx_id) AS model_tx_count FROM ({TRANSACTIONS_SQL}) GROUP BY 1)
+SELECT block_id, tx_count, model_tx_count FROM ({DECODE_BLOCKS_SQL}) d JOIN c ON c.b = d.block_id
+WHERE model_tx_count <> tx_count
+""",
+        "recent_blocks_window": f"""
+SELECT block_id, network, block_timestamp, block_hash, tx_count FROM ({FACT_BLOCKS_SQL})
+WHERE CAST(block_timestamp AS DATE) >= (SELECT block_date FROM ({MAX_BLOCK_BY_DATE_SQL})
+                                        ORDER BY block_date DESC LIMIT 1 OFFSET 2)
+""",
+    }
+
+
+# Check SQL (DuckDB) for further reports and checks, keyed by query name.
+MORE_SQL = _more_sql()

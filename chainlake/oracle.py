@@ -23,6 +23,7 @@ ORACLE_SQL: dict[str, str] = {
     "fact_blocks": blocks.FACT_BLOCKS_SQL,
     "max_block_by_date": blocks.MAX_BLOCK_BY_DATE_SQL,
     "fact_block_solutions": blocks.FACT_BLOCK_SOLUTIONS_SQL,
+    "fact_block_round_batches": blocks.FACT_BLOCK_ROUND_BATCHES_SQL,
     "landed_heights": ingest.LANDED_HEIGHTS_SQL,
     "block_metrics_hourly": metrics.BLOCK_METRICS_HOURLY_SQL,
     "block_interval_daily": BLOCK_INTERVAL_DAILY_SQL,

@@ -275,3 +275,17 @@ SELECT block_id, block_timestamp, block_puzzle_reward,
             / 1000000 AS DECIMAL(38,12)) AS reward
 FROM shared
 """
+
+# Check SQL (DuckDB): one row per consensus batch certificate.
+FACT_BLOCK_ROUND_BATCHES_SQL = f"""
+WITH kept AS ({KEPT_BLOCKS_SQL}),
+r AS (SELECT block_id, to_timestamp(CAST(json_extract_string(block, '$.header.metadata.timestamp') AS BIGINT))
+               AS block_timestamp, unnest(json_keys(block, '$.authority.subdag.subdag')) AS round, block FROM kept),
+b AS (SELECT block_id, block_timestamp, round,
+             unnest(CAST(json_extract(block, '$.authority.subdag.subdag."' || round || '"') AS JSON[])) AS x FROM r)
+SELECT block_id, block_timestamp, round, json_extract_string(x, '$.batch_header.batch_id') AS batch_id,
+       json_extract_string(x, '$.batch_header.author') AS author,
+       json_extract_string(x, '$.batch_header.committee_id') AS committee_id,
+       CAST(json_extract(x, '$.batch_header.transmission_ids') AS VARCHAR[]) AS transmission_ids
+FROM b
+"""

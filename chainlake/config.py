@@ -6,7 +6,7 @@ stated plainly in one place.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Program of the native credit token.
 NATIVE_PROGRAM = "credits.aleo"
@@ -93,13 +93,3 @@ class Lookbacks:
 
 
 LOOKBACKS = Lookbacks()
-
-
-@dataclass(frozen=True)
-class FreshnessRules:
-    """Allowed ages of the newest row, in seconds."""
-
-    recent_blocks: int = 3 * 3600
-    blocks: int = 24 * 3600
-    swaps: int = 7 * 24 * 3600
-    extra: dict = field(default_factory=dict)

@@ -27,7 +27,6 @@ from chainlake.plans import ingest as G
 from chainlake.plans import metrics as H
 from chainlake.plans import prices as P
 from chainlake.plans import transactions as X
-from chainlake.plans import transfers as T
 
 
 def _lake(spark: SparkSession, data_dir: str) -> Lake:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +58,6 @@ def check_freshness(df: DataFrame, column: str, max_age_seconds: int, as_of) ->
     )
 
 
-_TYPE_NAMES = {
-    "integer": {"bigint", "int", "smallint", "tinyint", "decimal(38,0)", "long", "integer"},
-}
-
-
 def check_column_types(spark: SparkSession, df: DataFrame, declared: list[tuple[str, list[str]]]) -> DataFrame:
     """Declared columns that are missing or whose type is not among the accepted types.
 
@@ -172,11 +165,3 @@ def check_suite(spark: SparkSession, checks: list[Check], store_failures: str |
         ).alias("status"),
     )
     return result.unionByName(totals)
-
-
-def all_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)
-
-
-def as_datetime(value) -> _dt.datetime:
-    return value if isinstance(value, _dt.datetime) else _dt.datetime.fromisoformat(str(value))

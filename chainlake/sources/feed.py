@@ -46,8 +46,13 @@ def spread(feed: DataFrame, spark: SparkSession) -> DataFrame:
     core parse.  With many files (the usual case at scale) the scan is already wide and
     the feed is returned unchanged, adding no shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = feed.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+        return feed
+    if partitions < cores:
         return feed.repartition(cores)
     return feed
 

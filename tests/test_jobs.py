@@ -38,3 +38,8 @@ def test_check_suite_reports_every_check_and_totals(spark, small_dir):
     assert rows[-1].check_name == "TOTAL"
     assert all(r.status in ("pass", "warn", "fail") for r in rows[:-1])
     assert len({r.check_name for r in rows}) == len(rows)
+
+
+def test_shared_refresh_counts_equal_full_tables(spark, small_dir):
+    for r in jobs.non_core_refresh(spark, small_dir).collect():
+        assert r.row_count == getattr(jobs, r.table_name)(spark, small_dir).count(), r.table_name

@@ -105,7 +105,7 @@ class Lake:
 
     @cached_property
     def fact_transactions(self) -> DataFrame:
-        return X.fact_transactions(self.transactions, self.fees)
+        return X.fact_transactions_from_frame(self.txf)
 
     @cached_property
     def deployments(self) -> DataFrame:

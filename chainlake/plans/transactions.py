@@ -61,7 +61,7 @@ def transactions_frame(kept: DataFrame) -> DataFrame:
     return rows.withColumns({"program_id": program_id, "transition_count": count})
 
 
-def decode_transactions(txf: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def decode_transactions(txf: DataFrame) -> DataFrame:
     """Transactions with status, type, message payloads as JSON, deployed program and call count."""
     return txf.select(
         "block_id",
@@ -78,7 +78,6 @@ def decode_transactions(txf: DataFrame, extra: list[str] | None = None) -> DataF
         json_text(F.col("rejected_v")).alias("rejected_msg"),
         "program_id",
         "transition_count",
-        *(extra or []),
     )
 
 
@@ -128,8 +127,11 @@ def fact_transitions(trf: DataFrame) -> DataFrame:
     )
 
 
-def _fee_columns() -> dict:
-    """Fee call, summed public u64 inputs and payer of a transaction element's ``fee_v``."""
+def transaction_fees(txf: DataFrame) -> DataFrame:
+    """Fee of each transaction with a fee call: summed public u64 inputs, in credits, and the payer.
+
+    Decoded from the call's own arrays with ``filter`` / ``aggregate``; no regrouping.
+    """
     t = vget("fee_v", "$.transition")
     inputs = vget(t, "$.inputs", "array<variant>")
     public = F.filter(
@@ -138,79 +140,23 @@ def _fee_columns() -> dict:
     )
     amounts = F.transform(public, lambda x: chain_integer(vget(x, "$.value", "string"), "u64"))
     zero = F.lit(0).cast("decimal(38,0)")
-    fee_raw = F.when(F.array_size(public) > 0, F.aggregate(amounts, zero, lambda a, b: a + b)).cast("decimal(38,0)")
+    fee_raw = F.when(F.array_size(public) > 0, F.aggregate(amounts, zero, lambda a, b: a + b))
     payer = F.get(call_arguments(last_output_value(vget(t, "$.outputs", "array<variant>"))), 0)
-    return {
-        "transition_id": vget(t, "$.id", "string"),
-        "program_id": vget(t, "$.program", "string"),
-        "function": vget(t, "$.function", "string"),
-        "fee_raw": fee_raw,
-        "fee": scale_down(fee_raw, 6, 6),
-        "fee_payer": payer,
-    }
-
-
-def _has_fee() -> "F.Column":
-    return F.col("fee_v").isNotNull() & ~F.is_variant_null("fee_v")
-
-
-def transaction_fees(txf: DataFrame) -> DataFrame:
-    """Fee of each transaction with a fee call: summed public u64 inputs, scaled to whole credits, and the payer.
-
-    Decoded from the call's own arrays with ``filter`` / ``aggregate``; no regrouping.
-    """
-    cols = _fee_columns()
-    return txf.where(_has_fee()).select(
-        "block_id", "block_timestamp", "tx_id",
-        *[cols[c].alias(c) for c in ("transition_id", "program_id", "function", "fee_raw", "fee", "fee_payer")],
+    fees = txf.where(F.col("fee_v").isNotNull() & ~F.is_variant_null("fee_v")).select(
+        "block_id",
+        "block_timestamp",
+        "tx_id",
+        vget(t, "$.id", "string").alias("transition_id"),
+        vget(t, "$.program", "string").alias("program_id"),
+        vget(t, "$.function", "string").alias("function"),
+        fee_raw.cast("decimal(38,0)").alias("fee_raw"),
+        payer.alias("fee_payer"),
         F.lit(True).alias("succeeded"),
     )
-
-
-# Most repeated (tx id, date) keys broadcast to the transaction rows (about 60 bytes each).
-REPEATED_BROADCAST_ROWS = 500_000
-
-
-def fact_transactions_from_frame(txf: DataFrame, broadcast_rows: int = REPEATED_BROADCAST_ROWS) -> DataFrame:
-    """``fact_transactions(decode_transactions(txf), transaction_fees(txf))`` without shuffling messages.
-
-    A fee row comes from its own transaction element, so a transaction whose (tx id, date)
-    occurs once pairs exactly with its own fee.  Only (tx id, date) groups with several
-    rows need the join.  A narrow aggregate finds those keys and is counted first: with
-    none, no join is planned; up to ``broadcast_rows`` they are broadcast, so the wide
-    message columns never shuffle; beyond that the rows are joined by a shuffle.
-    """
-    cols = _fee_columns()
-    rows = decode_transactions(txf.withColumns({
-        "__fee_raw": F.when(_has_fee(), cols["fee_raw"]),
-        "__fee": F.when(_has_fee(), cols["fee"]),
-        "__fee_payer": F.when(_has_fee(), cols["fee_payer"]),
-    }).withColumn("__date", F.to_date("block_timestamp")), extra=["__fee_raw", "__fee", "__fee_payer", "__date"])
-    repeated = (
-        txf.select("tx_id", F.to_date("block_timestamp").alias("__date"))
-        .groupBy("tx_id", "__date")
-        .count()
-        .where(F.col("count") > 1)
-        .select("tx_id", "__date", F.lit(True).alias("__repeated"))
-    )
-    n_repeated = repeated.count()
-    if n_repeated == 0:
-        return _finish(rows.withColumns(
-            {"fee_raw": F.col("__fee_raw"), "fee": F.col("__fee"), "fee_payer": F.col("__fee_payer")}))
-    if n_repeated <= broadcast_rows:
-        repeated = F.broadcast(repeated)
-    flagged = rows.join(repeated, ["tx_id", "__date"], "left")
-    single = flagged.where(F.col("__repeated").isNull()).withColumns(
-        {"fee_raw": F.col("__fee_raw"), "fee": F.col("__fee"), "fee_payer": F.col("__fee_payer")}
-    )
-    multi_tx = flagged.where(F.col("__repeated"))
-    fees = transaction_fees(txf).join(
-        repeated.select(F.col("tx_id").alias("__rt"), F.col("__date").alias("__rd")),
-        (F.col("tx_id") == F.col("__rt")) & (F.to_date("block_timestamp") == F.col("__rd")),
-        "left_semi",
+    return fees.select(
+        "block_id", "block_timestamp", "tx_id", "transition_id", "program_id", "function",
+        "fee_raw", scale_down(F.col("fee_raw"), 6, 6).alias("fee"), "fee_payer", "succeeded",
     )
-    multi = _with_fees(multi_tx.drop("__fee_raw", "__fee", "__fee_payer", "__repeated", "__date"), fees)
-    return _finish(single).unionByName(_finish(multi))
 
 
 def fact_transactions(transactions: DataFrame, fees: DataFrame) -> DataFrame:
@@ -219,10 +165,6 @@ def fact_transactions(transactions: DataFrame, fees: DataFrame) -> DataFrame:
     ``tx_succeeded`` is ``status = 'accepted'`` (false for NULL); a missing call count or
     fee becomes 0.  Each transaction pairs with every fee row of its id and date.
     """
-    return _finish(_with_fees(transactions, fees))
-
-
-def _with_fees(transactions: DataFrame, fees: DataFrame) -> DataFrame:
     tx = transactions.withColumn("__date", F.to_date("block_timestamp"))
     fee = fees.select(
         F.col("tx_id").alias("__fee_tx"),
@@ -231,10 +173,9 @@ def _with_fees(transactions: DataFrame, fees: DataFrame) -> DataFrame:
         "fee",
         "fee_payer",
     )
-    return tx.join(fee, (tx["tx_id"] == fee["__fee_tx"]) & (tx["__date"] == fee["__fee_date"]), "left")
-
-
-def _finish(joined: DataFrame) -> DataFrame:
+    joined = tx.join(
+        fee, (tx["tx_id"] == fee["__fee_tx"]) & (tx["__date"] == fee["__fee_date"]), "left"
+    )
     return joined.select(
         "block_id",
         "block_timestamp",

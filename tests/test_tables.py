@@ -63,26 +63,3 @@ def test_approx_distinct_within_five_percent(spark, mid_dir):
     }
     for r in jobs.approx_fee_payers_daily(spark, mid_dir).collect():
         assert abs(r.fee_payers - exact[r.block_date]) <= 0.05 * exact[r.block_date]
-
-
-def test_inline_fees_equal_join_with_repeated_ids(spark):
-    import datetime as dt
-    import json
-
-    from chainlake.plans import transactions as X
-    from chainlake.sources.feed import FEED_SCHEMA
-    from golden import GOLDEN_BLOCK
-
-    # Made-up blocks on one date that repeat transaction id t1 (with different fees).
-    second = json.loads(json.dumps(GOLDEN_BLOCK))
-    second["header"]["metadata"]["height"] = 101
-    second["transactions"][0]["transaction"]["fee"]["transition"]["inputs"][0]["value"] = "1u64"
-    lines = [json.dumps({"data": GOLDEN_BLOCK}), json.dumps({"data": second})]
-    feed = spark.createDataFrame(
-        [(line, 0, "f/a/b/0_1/x.json", dt.datetime(2024, 9, 5)) for line in lines], FEED_SCHEMA
-    )
-    lake = Lake(spark, "/unused", feed=feed)
-    inline = X.fact_transactions_from_frame(lake.txf)
-    joined = X.fact_transactions(lake.transactions, lake.fees)
-    assert joined.where("tx_id = 't1'").count() == 4
-    assert _same(inline, joined)

@@ -292,6 +292,10 @@ def approx_fee_payers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_fee_payers_daily(lake.fact_transactions, lake.fact_transfers)
 
 
+def deployments_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.deployments_daily(_lake(spark, data_dir).deployments)
+
+
 def fee_quantiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.fee_quantiles_daily(_lake(spark, data_dir).fact_transactions)
 

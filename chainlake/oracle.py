@@ -7,7 +7,7 @@ The statements live beside the code of the tables they describe.
 from chainlake.operators.sequence import GAP_RANGES_SQL
 from chainlake.plans import blocks, defi, ingest, metrics, prices, transactions, transfers
 from chainlake.plans.audits import AUDIT_SQL
-from chainlake.plans.analytics import BLOCK_INTERVAL_DAILY_SQL, MORE_SQL, REPORT_SQL
+from chainlake.plans.analytics import BLOCK_INTERVAL_DAILY_SQL, DEPLOYMENTS_DAILY_SQL, MORE_SQL, REPORT_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "dim_labels": prices.DIM_LABELS_SQL,
@@ -40,4 +40,5 @@ ORACLE_SQL: dict[str, str] = {
     **{name: sql for name, sql in REPORT_SQL.items() if not name.endswith("_counts")},
     **MORE_SQL,
     **AUDIT_SQL,
+    "deployments_daily": DEPLOYMENTS_DAILY_SQL,
 }

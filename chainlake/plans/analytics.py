@@ -458,3 +458,37 @@ WHERE CAST(block_timestamp AS DATE) >= (SELECT block_date FROM ({MAX_BLOCK_BY_DA
 
 # Check SQL (DuckDB) for further reports and checks, keyed by query name.
 MORE_SQL = _more_sql()
+
+
+def deployments_daily(deployments: DataFrame) -> DataFrame:
+    """Daily program deployments: all, distinct programs, first editions and upgrades."""
+    return deployments.groupBy(F.to_date("deployment_block_timestamp").alias("block_date")).agg(
+        F.count(F.lit(1)).alias("deployments"),
+        F.count_distinct("program_id").alias("programs"),
+        F.count_if(F.col("edition") == 0).alias("new_programs"),
+        F.count_if(F.col("edition") > 0).alias("upgrades"),
+    )
+
+
+def _deployments_sql() -> str:
+    from chainlake.plans.blocks import KEPT_BLOCKS_SQL
+
+    return f"""
+WITH kept AS ({KEPT_BLOCKS_SQL}),
+e AS (SELECT to_timestamp(CAST(json_extract_string(block, '$.header.metadata.timestamp') AS BIGINT)) AS ts,
+             unnest(CAST(json_extract(block, '$.transactions') AS JSON[])) AS e FROM kept),
+d AS (SELECT ts, json_extract(e, '$.transaction.deployment') AS dep,
+             regexp_extract(json_extract_string(e, '$.transaction.deployment.program'), 'program\\s+(\\S+);', 1) AS pid
+      FROM e WHERE json_extract_string(e, '$.transaction.id') IS NOT NULL
+        AND json_extract(e, '$.transaction.deployment') IS NOT NULL
+        AND json_type(json_extract(e, '$.transaction.deployment')) <> 'NULL')
+SELECT CAST(ts AS DATE) AS block_date, count(*) AS deployments,
+       count(DISTINCT NULLIF(pid, '')) AS programs,
+       count(*) FILTER (WHERE TRY_CAST(json_extract_string(dep, '$.edition') AS BIGINT) = 0) AS new_programs,
+       count(*) FILTER (WHERE TRY_CAST(json_extract_string(dep, '$.edition') AS BIGINT) > 0) AS upgrades
+FROM d GROUP BY 1
+"""
+
+
+# Check SQL (DuckDB): daily program deployments.
+DEPLOYMENTS_DAILY_SQL = _deployments_sql()

@@ -7,8 +7,9 @@ its values left out: every pair within that distance shares a lookup key.  Docum
 Jaccard similarity of 0.8 miss all keys about once in a million pairs.
 
 Candidates are confirmed on the full shingle sets.  Groups of copies may be huge, so pairs
-are never listed within a group: first each document is compared with the lowest one under
-each of its keys, then only pairs under a key that are not yet connected.
+are not listed within a group.  In each of a few rounds every document is compared with one
+document under each of its keys, unless both are connected already.  Only what is still
+apart after that is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ VALUES, CHUNK = 32, 4
 # Among 32 values of a pair at similarity 0.8, more than 17 differ once in a million pairs.
 MAX_DISTANCE = 17
 KNOWN_WORDS = 500_000
+ROUNDS = 2
+# Ids of documents to confirm are broadcast up to this many (a few MB), joined by shuffle beyond.
+BROADCAST_IDS = 250_000
 
 _RANDOM = np.random.default_rng(7)
 FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
@@ -100,10 +104,10 @@ def _differing(a: Column, b: Column) -> Column:
     return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
 
 
-def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether two sketches can belong to documents that are similar enough: sizes and distance."""
-    one, two = F.col(f"{a}_size"), F.col(f"{b}_size")
-    distance = sum(_differing(F.col(f"{a}_{part}"), F.col(f"{b}_{part}")) for part in ("low", "high"))
+def _alike(percent: int) -> Column:
+    """Whether sketches a and b can belong to documents that are similar enough: sizes and distance."""
+    one, two = F.col("a.n_shingles"), F.col("b.n_shingles")
+    distance = sum(_differing(F.col(f"a.{part}"), F.col(f"b.{part}")) for part in ("low", "high"))
     return (100 * F.least(one, two) >= percent * F.greatest(one, two)) & (distance <= MAX_DISTANCE)
 
 
@@ -120,6 +124,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
 
         return lambda *columns: [(a, b, similar(x, y)) for a, b, x, y in zip(*columns)]
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if ids.count() <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    texts = texts.dropDuplicates(["doc_id"])
     both = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
     judged = map_texts(both, ["a", "b", "a_text", "b_text"], prepare, "a bigint, b bigint, linked boolean")
     return judged.filter("linked").select("a", "b")
@@ -161,23 +169,29 @@ def near_duplicate_groups(
         .dropDuplicates(["doc_id"])
         .select("doc_id", "n_shingles", "low", "high", F.explode("keys").alias("key"))
     )
-    shared = keyed.groupBy("key").agg(
-        F.min(F.struct("doc_id", "n_shingles", "low", "high")).alias("first"), F.count("*").alias("n")
-    ).filter("n > 1").select("key", *(F.col(f"first.{c}").alias(f"a{s}") for c, s in _SKETCH))
-    keyed = stored(keyed.join(shared, "key").select("key", *shared.columns[1:], *(F.col(c).alias(f"b{s}") for c, s in _SKETCH)))
-    texts = docs.dropDuplicates(["doc_id"])
-    with_first = keyed.filter("a != b").filter(_alike("a", "b", percent)).select("a", "b").distinct()
-    links = stored(_confirmed(stored(with_first), texts, shingle, percent))
-    groups = connected_components(links)
-
-    # Pairs under a key that are still apart.  Those with the key's first document are settled.
-    placed = keyed.join(groups.toDF("b", "group"), "b", "left").withColumn("group", F.coalesce("group", "b"))
-    placed = placed.join(groups.toDF("a", "a_group"), "a", "left").withColumn("a_group", F.coalesce("a_group", "a"))
-    rest = placed.filter("b != a").select("key", "group", "a_group", *(f"b{s}" for _, s in _SKETCH))
-    strays = rest.filter("group != a_group").select("key", F.col("group").alias("c_group"), *(F.col(f"b{s}").alias(f"c{s}") for _, s in _SKETCH))
-    apart = strays.join(rest, "key").filter("group != c_group AND (b < c OR group = a_group)").filter(_alike("b", "c", percent))
-    pairs = stored(apart.select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct())
-    groups = connected_components(links.union(_confirmed(pairs, texts, shingle, percent)))
+    often = keyed.groupBy("key").count().filter("count > 1").select("key")
+    met = stored(keyed.join(often, "key").select("key", F.struct("doc_id", "n_shingles", "low", "high").alias("b")))
+    groups = docs.sparkSession.createDataFrame([], "node bigint, component bigint")
+    for step in range(ROUNDS + 1):
+        placed = met.join(groups, F.col("b.doc_id") == F.col("node"), "left").select(
+            "key", "b", F.coalesce("component", "b.doc_id").alias("group")
+        )
+        if step < ROUNDS:
+            # The first round takes the lowest document under a key, later ones any.
+            turn = F.xxhash64(F.lit(step), "key", "b.doc_id") if step else F.lit(0)
+            others = placed.groupBy("key").agg(F.min(F.struct(turn, "b", "group")).alias("one"))
+            others = others.select("key", F.col("one.b").alias("a"), F.col("one.group").alias("a_group"))
+        else:
+            split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+            placed = placed.join(split.filter("low < high"), "key")
+            others = placed.select("key", F.col("b").alias("a"), F.col("group").alias("a_group"))
+            # One side leaves out the group that is lowest under the key.
+            placed = placed.filter("group > low")
+        apart = placed.join(others, "key").filter("group != a_group").filter(_alike(percent))
+        a, b = F.col("a.doc_id"), F.col("b.doc_id")
+        pairs = stored(apart.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+        links = _confirmed(pairs, docs, shingle, percent)
+        groups = connected_components(groups.union(links))
 
     found = member.join(groups.toDF("class", "component_id"), "class", "left")
     component = F.coalesce("component_id", "class")
@@ -185,5 +199,3 @@ def near_duplicate_groups(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
     )
 
-
-_SKETCH = (("doc_id", ""), ("n_shingles", "_size"), ("low", "_low"), ("high", "_high"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm import bpe, mixing, near_dedup, pii, quality, secrets, sharding
+from chainlake.llm import bpe, mixing, near_dedup, pii, quality, secret_scan, sharding
 from chainlake.llm import line_dedup as lines
 from chainlake.llm.text import documents
 
@@ -25,14 +25,14 @@ def _counts(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
     return [F.size(F.filter(spans, lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
 
 
-def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials and random strings of every document, as counts and spans by start."""
     patterns, every = F.col("patterns"), F.concat("patterns", "random")
-    kind = lambda span: F.array_position(F.array(*map(F.lit, secrets.KINDS)), span["kind"])
+    kind = lambda span: F.array_position(F.array(*map(F.lit, secret_scan.KINDS)), span["kind"])
     by_start = F.transform(
         F.sort_array(F.transform(every, lambda s: F.struct(s["start"], kind(s), s.alias("span")))), lambda s: s["span"]
     )
-    return secrets.scan_secrets(documents(spark, data_dir)).select(
+    return secret_scan.scan_secrets(documents(spark, data_dir)).select(
         "doc_id",
         *_counts(patterns, ("assign", "access", "hex")),
         F.sha2(_spans_text(patterns), 256).alias("base_sha256"),
@@ -78,10 +78,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, with its size and a checksum of its text."""
     text = F.coalesce("text", F.lit(""))
-    return sharding.assign_shards(documents(spark, data_dir), SHARDS).select(
+    docs = documents(spark, data_dir).select(
+        "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.assign_shards(docs, SHARDS).select(
         "doc_id",
-        (F.octet_length(text) + 16).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -18,19 +18,19 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 42, id_col: str = "d
     """The rows of ``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0).
 
     Columns of these names are replaced.  Null sources form one source, repeated rows are
-    placed one by one, and reruns agree up to the order of rows with the same id and text.
+    placed one by one, and reruns agree up to the order of equal rows.
     """
     mark = F.xxhash64(F.lit(seed), F.col(id_col))
     marked = docs.drop("shard", "slot").withColumns(
         {
             "_source": F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")),
             "_mark": mark,
-            "_text": F.xxhash64("text"),
+            "_row": F.xxhash64(*docs.columns),
             "_block": hash_block(mark),
             "_one": F.lit(1).cast("long"),
         }
     )
-    order = ["_mark", id_col, "_text"]
+    order = ["_mark", id_col, "_row"]
     counts = marked.groupBy("_source").agg(F.sum("_one").alias("_rows"))
     counts = counts.withColumn("_all", F.sum("_rows").over(Window.partitionBy()))
     ranked = running_totals(marked, ["_source"], "_block", order, {"_rank": "_one"}).join(counts, "_source")
@@ -41,7 +41,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 42, id_col: str = "d
     return (
         placed.withColumn("shard", F.expr(f"({shards} * (_at + 1) - 1) div _all").cast("int"))
         .withColumn("slot", F.col("_at") - F.expr(f"(shard * _all) div {shards}"))
-        .drop("_source", "_mark", "_text", "_block", "_one", "_rank", "_rows", "_all", "_place", "_at")
+        .drop("_source", "_mark", "_row", "_block", "_one", "_rank", "_rows", "_all", "_place", "_at")
     )
 
 

@@ -133,17 +133,18 @@ def shape(word: str) -> str:
 
 
 def features(words: list[str]) -> list[list[str]]:
-    """For each word its shape, a coarser shape, its number of digits, and its neighbours' shapes."""
+    """For each word its shape, a coarser shape, its digits and signs, and its neighbours' shapes."""
     known = {}
     for word in words:
         if word not in known:
             fine = shape(word.strip(EDGE.replace("(", "").replace(")", "")) or word)
-            known[word] = fine, re.sub("d[0-9]+", "d", fine), f"n{min(sum(c.isdigit() for c in word), 24)}"
+            digits, signs = f"n{min(sum(c.isdigit() for c in word), 24)}", "".join(sorted(set(re.sub(r"\w", "", fine))))
+            known[word] = fine, re.sub("d[0-9]+", "d", fine), digits, f"{digits}{signs}", f"s{signs}"
     own = [known[word] for word in words]
     rows = []
-    for i, (fine, coarse, digits) in enumerate(own):
+    for i, (fine, coarse, *other) in enumerate(own):
         before, after = own[i - 1][0] if i else "^", own[i + 1][0] if i + 1 < len(own) else "$"
-        rows.append([fine, coarse, digits, f"<{before}", f">{after}", f"{coarse}<{before}", f"{coarse}>{after}"])
+        rows.append([fine, coarse, *other, f"<{before}", f">{after}", f"{coarse}<{before}", f"{coarse}>{after}"])
     return rows
 
 

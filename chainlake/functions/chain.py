@@ -58,9 +58,13 @@ def cut_at_u(text: Column) -> Column:
 
 
 def scale_down(amount: Column, digits: int = 6, scale: int = 6) -> Column:
-    """``amount / 10**digits`` exactly, as decimal(38, scale)."""
-    widened = (amount).try_cast(f"decimal(38,{scale})")
-    return (widened / F.lit(10**digits).cast("decimal(20,0)")).try_cast(f"decimal(38,{scale})")
+    """``amount / 10**digits`` exactly, as decimal(38, scale).
+
+    Amounts too long to carry ``scale`` decimals before the division are divided as integers.
+    """
+    unit = F.lit(10**digits).cast("decimal(20,0)")
+    divided = [(amount.try_cast(f"decimal(38,{s})") / unit).try_cast(f"decimal(38,{scale})") for s in (scale, 0)]
+    return F.coalesce(*divided)
 
 
 def arg(args: Column, position: int | None) -> Column:

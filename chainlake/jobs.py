@@ -457,7 +457,7 @@ def upsert_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "upsert_blocks")
 
     def load(lines):
-        kept = Lake(spark, data_dir, feed=lines).kept
+        kept = _latest_per_key(Lake(spark, data_dir, feed=lines).kept, ["block_id"], ["inserted_timestamp desc"])
         return kept.select(
             "block_id", "block_hash", F.to_date("block_timestamp").alias("block_date"),
             F.col("inserted_timestamp").alias("inserted_timestamp"),
@@ -478,12 +478,10 @@ def upsert_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "upsert_bounded")
 
     def load(lines):
-        txs = Lake(spark, data_dir, feed=lines).txf
-        return txs.select(
-            "tx_id", "block_id", "block_timestamp", "status",
-            F.to_date("block_timestamp").alias("block_date"),
-            F.current_timestamp().alias("inserted_timestamp"),
+        txs = Lake(spark, data_dir, feed=lines).txf.select(
+            "tx_id", "block_id", "block_timestamp", "status", F.to_date("block_timestamp").alias("block_date")
         )
+        return _latest_per_key(txs, ["tx_id"], ["block_timestamp desc", "block_id desc"])
 
     first = load(lake.feed.where(F.col("inserted_timestamp") < F.lit(cut)))
     store.write("decode_transactions", first.withColumn("inserted_timestamp", F.lit(cut)), "block_date")

@@ -33,9 +33,12 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame | None:
+        """The stored table; None if there is none or it has no data file, that is no rows."""
         try:
             return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def write(self, name: str, df: DataFrame, partition_col: str | None = None) -> None:
@@ -48,8 +51,8 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
-    def _overwrite_parts(self, name: str, merged: DataFrame, partition_col: str | None) -> None:
-        staged = merged.checkpoint(eager=True)
+    def _overwrite_parts(self, name: str, staged: DataFrame, partition_col: str | None) -> None:
+        """Replace the partitions of ``staged``, which must not read this table any more."""
         writer = staged.write.mode("overwrite")
         if partition_col:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
@@ -92,7 +95,8 @@ class TableStore:
                 ]
             if not parts:
                 return
-            region = target.where(F.col(partition_col).isin(parts))
+            named = F.col(partition_col).isin([p for p in parts if p is not None])
+            region = target.where(named | F.col(partition_col).isNull() if None in parts else named)
         else:
             region = target
         inside = region.where(in_scope)
@@ -110,7 +114,18 @@ class TableStore:
                 *[F.coalesce(F.col(f"__old_{c}"), batch[c]).alias(c) if c in kept else batch[c]
                   for c in batch.columns]
             )
-        merged = union_all([survivors, outside, incoming])
+        merged = union_all([survivors, outside, incoming]).checkpoint(eager=True)
+        if partition_col:
+            filled = {r[0] for r in merged.select(partition_col).distinct().collect()}
+            emptied = {r[0] for r in region.select(partition_col).distinct().collect()} - filled
+            if emptied:
+                # A partition without new rows would keep its old files: write the whole table.
+                touched = F.col(partition_col).isin([p for p in parts if p is not None])
+                if None in parts:
+                    touched = touched | F.col(partition_col).isNull()
+                rest = target.where(~F.coalesce(touched, F.lit(False)))
+                self.spark_overwrite_all(name, union_all([rest, merged]), partition_col)
+                return
         self._overwrite_parts(name, merged, partition_col)
 
     def replace_range(self, name: str, batch: DataFrame, partition_col: str, lower) -> None:
@@ -131,7 +146,7 @@ class TableStore:
             rest = target.where(~(F.col(partition_col) >= F.lit(lower)))
             self.spark_overwrite_all(name, union_all([rest, batch.select(*target.columns)]), partition_col)
             return
-        self._overwrite_parts(name, merged, partition_col)
+        self._overwrite_parts(name, merged.checkpoint(eager=True), partition_col)
 
     def spark_overwrite_all(self, name: str, df: DataFrame, partition_col: str | None) -> None:
         staged = df.checkpoint(eager=True)

@@ -32,8 +32,9 @@ def top_fee_payers(txs: DataFrame, k: int = 100) -> DataFrame:
 
 
 def label_per_address(labels: DataFrame) -> DataFrame:
-    """One label per address: the smallest name, with that row's type and project."""
-    best = F.min(F.struct(F.col("address_name"), F.col("label_type"), F.col("project_name"))).alias("l")
+    """One label per address: the smallest name (no name last), with that row's type and project."""
+    nameless = F.col("address_name").isNull().alias("nameless")
+    best = F.min(F.struct(nameless, "address_name", "label_type", "project_name")).alias("l")
     return labels.groupBy("address").agg(best).select(
         "address", "l.address_name", "l.label_type", "l.project_name"
     )
@@ -158,7 +159,7 @@ def daily_native_volume_usd(transfers: DataFrame, prices: DataFrame) -> DataFram
     return priced.groupBy(_date()).agg(
         F.count(F.lit(1)).alias("transfers"),
         F.sum("amount").cast("decimal(38,6)").alias("volume"),
-        F.round(F.sum(F.col("amount").cast("double") * F.col("__price")), 2).alias("volume_usd"),
+        F.round(F.coalesce(F.sum(F.col("amount").cast("double") * F.col("__price")), F.lit(0.0)), 2).alias("volume_usd"),
         F.count_if(F.col("__price").isNull()).alias("unpriced"),
     )
 
@@ -416,7 +417,7 @@ FROM ({transfers}) t WHERE tx_succeeded AND token_address IS NOT NULL GROUP BY A
 WITH px AS (SELECT hour, avg(price) AS price FROM ({native_px}) WHERE price IS NOT NULL GROUP BY hour),
 t AS (SELECT * FROM ({transfers}) WHERE is_native AND tx_succeeded AND amount IS NOT NULL)
 SELECT CAST(t.block_timestamp AS DATE) AS block_date, count(*) AS transfers, CAST(sum(amount) AS DECIMAL(38,6)) AS volume,
-       round(sum(CAST(amount AS DOUBLE) * px.price), 2) AS volume_usd, count(*) FILTER (WHERE px.price IS NULL) AS unpriced
+       round(coalesce(sum(CAST(amount AS DOUBLE) * px.price), 0), 2) AS volume_usd, count(*) FILTER (WHERE px.price IS NULL) AS unpriced
 FROM t LEFT JOIN px ON px.hour = date_trunc('hour', t.block_timestamp) GROUP BY 1
 """,
         "exchange_flows_daily": f"""

@@ -12,7 +12,9 @@ stored program calls, never from the raw feed.  Replaying a run changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,12 +128,13 @@ def new_lines(feed: DataFrame, store: TableStore, as_of=None,
     return rows
 
 
-def fold_lines(spark: SparkSession, store: TableStore, lines: DataFrame) -> tuple[DataFrame, list] | None:
-    """Merge the newest arrival of each block into the stored kept lines.
+def fold_lines(spark: SparkSession, store: TableStore, lines: DataFrame) -> tuple[DataFrame, list, Callable[[], None]] | None:
+    """Find the newest arrival of each block among new and stored lines.
 
     Returns the kept blocks (decoded, with their variant) at every touched height, across
-    networks, persisted for reuse by all child tables, and the touched dates; None when
-    nothing changed.
+    networks, persisted for reuse by all child tables; the touched dates; and a function that
+    stores the lines.  It must be called last: the stored lines record what all tables
+    hold, so a run that stops before is repeated in full.  None when nothing changed.
     """
     parsed = G.parse_feed(lines)
     cand = latest_per_key(
@@ -163,14 +166,16 @@ def fold_lines(spark: SparkSession, store: TableStore, lines: DataFrame) -> tupl
     if stored is not None:
         touched = touched.union(stored.join(heights.select("block_id"), "block_id", "left_semi").select(DATE))
     dates = [r[0] for r in touched.distinct().collect()]
-    store.merge(KEPT, winners, ["network_id", "block_id"], DATE, parts=dates)
-    at_heights = (
-        store.read(KEPT)
-        .where(F.col(DATE).isin(dates))
-        .join(heights.select("block_id"), "block_id", "left_semi")
-    )
+    at_heights = winners
+    if stored is not None:
+        same = F.col("n.block_id") == F.col("s.block_id")
+        same_network = F.col("n.network_id").eqNullSafe(F.col("s.network_id"))
+        unchanged = stored.join(heights.select("block_id").distinct(), "block_id", "left_semi")
+        unchanged = unchanged.alias("s").join(winners.alias("n"), same & same_network, "left_anti")
+        at_heights = winners.unionByName(unchanged.select(*winners.columns))
     kept = B.block_header(B.block_rows(G.parse_feed(_as_feed(at_heights))).drop("line"))
-    return kept.persist(StorageLevel.MEMORY_AND_DISK), dates
+    commit = partial(store.merge, KEPT, winners, ["network_id", "block_id"], DATE, parts=dates)
+    return kept.persist(StorageLevel.MEMORY_AND_DISK), dates, commit
 
 
 def refresh_block_tables(store: TableStore, kept: DataFrame, dates: list, as_of=None) -> dict:
@@ -196,7 +201,8 @@ def refresh_block_tables(store: TableStore, kept: DataFrame, dates: list, as_of=
         "fact_transfers": T.fact_transfers(native, token),
     }
     old_txs = None
-    stored_txs = store.read("decode_transactions")
+    # The fact table is written last, so after a stopped run it still names the replaced ids.
+    stored_txs = store.read("fact_transactions")
     if stored_txs is not None:
         old_txs = (
             stored_txs.where(F.col(DATE).isin(dates))
@@ -336,13 +342,14 @@ def run_once(spark: SparkSession, store: TableStore, lines: DataFrame, prices: D
         if refresh_metrics and prev_as_of is not None:
             refresh_hourly(store, prices, as_of, None, None, prev_as_of)
         return False
-    kept, dates = folded
+    kept, dates, commit = folded
     touched = refresh_block_tables(store, kept, dates, as_of)
     refresh_fact_transactions(store, touched["touched_txs"], touched["lo"], as_of)
     if touched["registry"] or store.read("dim_programs") is None:
         refresh_registry(spark, store, as_of=as_of)
     if refresh_metrics:
         refresh_hourly(store, prices, as_of, touched["lo"], touched["lo"], prev_as_of)
+    commit()
     kept.unpersist()
     return True
 

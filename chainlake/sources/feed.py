@@ -38,23 +38,18 @@ def read_block_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
+# Session setting: number of partitions to spread the raw lines over before parsing.
+PARSE_PARTITIONS = "chainlake.parse.partitions"
+
+
 def spread(feed: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread lines over the cluster's cores when the scan yields fewer partitions than cores.
+    """Lines dealt over as many partitions as the session setting ``chainlake.parse.partitions`` names.
 
-    Parsing a block line is the costliest step of every job.  Feeds landed as a few large
-    files scan as a few partitions; a round-robin repartition of the raw text lets every
-    core parse.  With many files (the usual case at scale) the scan is already wide and
-    the feed is returned unchanged, adding no shuffle.
+    Parsing a block line is the costliest step of every job, and a feed landed as a few
+    large files scans as a few partitions.  Without the setting the scan stays as it is.
     """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        partitions = feed.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
-        return feed
-    if partitions < cores:
-        return feed.repartition(cores)
-    return feed
+    partitions = spark.conf.get(PARSE_PARTITIONS, None)
+    return feed.repartition(int(partitions)) if partitions else feed
 
 
 def read_feed_files(spark: SparkSession, root: str, modified_after: str | None = None) -> DataFrame:

@@ -54,9 +54,10 @@ def run_block_stream(spark: SparkSession, landing_dir: str, store_root: str, che
         folded = R.fold_lines(spark, store, batch)
         if folded is None:
             return
-        kept, dates = folded
+        kept, dates, commit = folded
         touched = R.refresh_block_tables(store, kept, dates)
         R.refresh_fact_transactions(store, touched["touched_txs"], touched["lo"])
+        commit()
         kept.unpersist()
 
     _run(read_feed_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger),
@@ -102,18 +103,20 @@ def run_tx_metrics_stream(spark: SparkSession, landing_dir: str, store_root: str
         folded = R.fold_lines(spark, store, batch)
         if folded is None:
             return
-        kept, dates = folded
+        kept, dates, commit = folded
         touched = R.refresh_block_tables(store, kept, dates)
         R.refresh_fact_transactions(store, touched["touched_txs"], touched["lo"])
         kept.unpersist()
         lo = touched["lo"]
         if lo is None:
+            commit()
             return
         hour = lo.replace(minute=0, second=0, microsecond=0, tzinfo=None)
         day = _dt.datetime(hour.year, hour.month, hour.day)
         txs = store.read("fact_transactions").where(F.col("block_timestamp") >= F.lit(day))
         hourly = H.tx_metrics_hourly(txs, as_of).withColumn("block_date", F.to_date("block_timestamp_hour"))
         store.replace_range("tx_metrics_hourly", hourly, "block_date", day.date())
+        commit()
 
     _run(read_feed_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger),
          checkpoint_dir, handle, "tx_metrics_hourly")

@@ -6,10 +6,11 @@ have a chunk in which at most one value differs, so each chunk is looked up with
 its values left out: every pair within that distance shares a lookup key.  Documents with a
 Jaccard similarity of 0.8 miss all keys about once in a million pairs.
 
-Candidates are confirmed on the full shingle sets.  Groups of copies may be huge, so pairs
-are not listed within a group.  In each of a few rounds every document is compared with one
-document under each of its keys, unless both are connected already.  Only what is still
-apart after that is compared pair by pair.
+Candidates are confirmed on the full shingle sets.  Groups of similar documents may be huge,
+so pairs are not listed within a group.  Every document is compared with the most central
+document under each of its keys.  Two documents near the same centre, of which one isn't
+linked to it, can only be linked if they differ from the centre in the same shingles.  So
+they are looked up by those differences, rarest first, of which few documents share any.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.llm.components import connected_components, stored
@@ -32,7 +33,6 @@ VALUES, CHUNK = 32, 4
 # Among 32 values of a pair at similarity 0.8, more than 17 differ once in a million pairs.
 MAX_DISTANCE = 17
 KNOWN_WORDS = 500_000
-ROUNDS = 2
 # Ids of documents to confirm are broadcast up to this many (a few MB), joined by shuffle beyond.
 BROADCAST_IDS = 250_000
 
@@ -111,26 +111,73 @@ def _alike(percent: int) -> Column:
     return (100 * F.least(one, two) >= percent * F.greatest(one, two)) & (distance <= MAX_DISTANCE)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) with their set sizes, whether they are similar enough, and hashes of ``a`` with
+    each shingle that only one of them has."""
 
     def prepare() -> Callable:
         known = lru_cache(maxsize=16)(lambda text: shingles(text, size))
 
-        def similar(one: str, two: str) -> bool:
-            x, y = known(one), known(two)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * common >= percent * (len(x) + len(y) - common)
+        def compare(a: int, b: int, a_text: str, b_text: str) -> tuple:
+            x, y = known(a_text), known(b_text)
+            apart = np.setxor1d(x, y, assume_unique=True)
+            linked = (100 + percent) * len(apart) <= (100 - percent) * (len(x) + len(y))
+            apart = (apart ^ np.uint64(xxhash.xxh3_64_intdigest(str(a)))) * ORDER[0]
+            return a, b, len(x), len(y), linked, apart.view(np.int64)
 
-        return lambda *columns: [(a, b, similar(x, y)) for a, b, x, y in zip(*columns)]
+        return lambda *columns: list(map(compare, *columns))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if ids.count() <= BROADCAST_IDS:
         texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
     texts = texts.dropDuplicates(["doc_id"])
-    both = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-    judged = map_texts(both, ["a", "b", "a_text", "b_text"], prepare, "a bigint, b bigint, linked boolean")
-    return judged.filter("linked").select("a", "b")
+    both = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
+    result = "a bigint, b bigint, a_size bigint, b_size bigint, linked boolean, apart array<bigint>"
+    return map_texts(both, ["a", "b", "a_text", "b_text"], prepare, result)
+
+
+def _differing_alike(compared: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between documents compared with the same centre, found by how each differs from it.
+
+    Let x and y differ from the centre c in dx and dy shingles.  They are linked if they differ
+    from each other in at most q (|x| + |y|), with q = (100 - percent) / (100 + percent), so they
+    must share (dx + dy - q (|x| + |y|)) / 2 differences.  If y isn't linked to c, dy exceeds
+    q (|y| + |c|), and x must share more than (dx + q (|c| - |x|)) / 2 with any such y.  In turn
+    y must share at least (dy - q (|c| + |y|)) / 2, which is above 0, with any x.  One shared
+    difference is then among the rarest of both (prefix filter).  What x and y differ in, and so
+    whether they are linked, follows from the differences alone.
+    """
+    unlinked = compared.groupBy("a").agg(F.count_if(~F.col("linked")).alias("open"), F.count("*").alias("near"))
+    centres = unlinked.filter("open > 0 AND near > 1").select("a")
+    q = (100 - percent) / (100 + percent)
+    n = F.size("apart")
+    rows = compared.join(centres, "a").select(
+        "a", "b", "b_size", "linked", n.alias("n"),
+        # A little is added to or taken from the bounds to be safe from rounding.
+        (n - F.floor((n + q * (F.col("a_size") - F.col("b_size"))) / 2 - 1e-6)).alias("few"),
+        (n - F.ceil((n - q * (F.col("a_size") + F.col("b_size"))) / 2 - 1e-6) + 1).alias("many"),
+        F.explode("apart").alias("token"),
+    )
+    # Differences of one document alone come first in its order, and match nothing.
+    shared = rows.groupBy("token").count().filter("count > 1")
+    document = Window.partitionBy("a", "b")
+    alone = F.col("n") - F.count("*").over(document)
+    placed = rows.join(shared, "token").withColumn(
+        "place", alone + F.row_number().over(document.orderBy("count", "token"))
+    )
+    placed = stored(placed.filter("place <= greatest(few, many)").select("token", *rows.columns[:-1], "place"))
+    x, y = placed.filter("place <= few").alias("x"), placed.filter("NOT linked AND place <= many").alias("y")
+    sizes = F.col("x.b_size") + F.col("y.b_size")
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1
+    needed = (F.col("x.n") + F.col("y.n") - q * sizes) / 2 - 1e-6
+    one, two = F.col("x.b"), F.col("y.b")
+    met = x.join(y, (F.col("x.token") == F.col("y.token")) & (one != two) & (left >= needed))
+    met = met.select("x.a", F.least(one, two).alias("b"), F.greatest(one, two).alias("other")).distinct()
+    sets = compared.select("a", "b", "b_size", "apart")
+    met = met.join(sets, ["a", "b"]).join(sets.toDF("a", "other", "other_size", "other_apart"), ["a", "other"])
+    differing = n + F.size("other_apart") - 2 * F.size(F.array_intersect("apart", "other_apart"))
+    linked = (100 + percent) * differing <= (100 - percent) * (F.col("b_size") + F.col("other_size"))
+    return met.filter(linked).select(F.col("b").alias("a"), F.col("other").alias("b"))
 
 
 def near_duplicate_groups(
@@ -169,29 +216,25 @@ def near_duplicate_groups(
         .dropDuplicates(["doc_id"])
         .select("doc_id", "n_shingles", "low", "high", F.explode("keys").alias("key"))
     )
-    often = keyed.groupBy("key").count().filter("count > 1").select("key")
-    met = stored(keyed.join(often, "key").select("key", F.struct("doc_id", "n_shingles", "low", "high").alias("b")))
-    groups = docs.sparkSession.createDataFrame([], "node bigint, component bigint")
-    for step in range(ROUNDS + 1):
-        placed = met.join(groups, F.col("b.doc_id") == F.col("node"), "left").select(
-            "key", "b", F.coalesce("component", "b.doc_id").alias("group")
-        )
-        if step < ROUNDS:
-            # The first round takes the lowest document under a key, later ones any.
-            turn = F.xxhash64(F.lit(step), "key", "b.doc_id") if step else F.lit(0)
-            others = placed.groupBy("key").agg(F.min(F.struct(turn, "b", "group")).alias("one"))
-            others = others.select("key", F.col("one.b").alias("a"), F.col("one.group").alias("a_group"))
-        else:
-            split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-            placed = placed.join(split.filter("low < high"), "key")
-            others = placed.select("key", F.col("b").alias("a"), F.col("group").alias("a_group"))
-            # One side leaves out the group that is lowest under the key.
-            placed = placed.filter("group > low")
-        apart = placed.join(others, "key").filter("group != a_group").filter(_alike(percent))
-        a, b = F.col("a.doc_id"), F.col("b.doc_id")
-        pairs = stored(apart.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
-        links = _confirmed(pairs, docs, shingle, percent)
-        groups = connected_components(groups.union(links))
+    often = keyed.groupBy("key").count().filter("count > 1")
+    # Central documents share their keys with many others.
+    score = F.sum("count").over(Window.partitionBy("doc_id"))
+    met = stored(
+        keyed.join(often, "key").select("key", F.struct(score.alias("score"), "doc_id", "n_shingles", "low", "high").alias("b"))
+    )
+    placed = met.join(met.groupBy("key").agg(F.max("b").alias("a")), "key").withColumn("near", _alike(percent))
+    centres = F.collect_set(F.when(F.col("near"), F.col("a.doc_id"))).over(Window.partitionBy("b.doc_id"))
+    placed = stored(placed.select("key", "b", "near", F.col("a.doc_id").alias("centre"), centres.alias("centres")))
+    a, b = F.col("a.doc_id"), F.col("b.doc_id")
+    stars = stored(placed.filter(F.col("near") & (F.col("centre") != b)).select(F.col("centre").alias("a"), b.alias("b")).distinct())
+    compared = stored(_compared(stars, docs, shingle, percent))
+    # Documents under a key whose centre is far from one of them, and that have no other centre in common.
+    far = placed.filter("NOT near").select("key", "b", "centres")
+    others = placed.select("key", F.col("b").alias("a"), F.col("centres").alias("a_centres"))
+    apart = far.join(others, "key").filter((a != b) & _alike(percent) & ~F.arrays_overlap("centres", "a_centres"))
+    pairs = stored(apart.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+    links = compared.union(_compared(pairs, docs, shingle, percent)).filter("linked").select("a", "b")
+    groups = connected_components(links.union(_differing_alike(compared, percent)))
 
     found = member.join(groups.toDF("class", "component_id"), "class", "left")
     component = F.coalesce("component_id", "class")

@@ -51,18 +51,41 @@ def alike(a, b):
     return bool(a and b) and 100 * len(a & b) >= 80 * len(a | b)
 
 
-def test_near_duplicate_groups_equal_brute_force(docs, empty, texts):
+def near_groups(texts):
+    """Shingle count and lowest linked document of each text, from all pairs."""
     sets, group = [shingles(text, 5) for text in texts], list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
             if alike(sets[i], sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+
+
+def test_near_duplicate_groups_equal_brute_force(docs, empty, texts):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicate_groups(docs).collect()}
-    assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+    assert found == near_groups(texts)
     assert near_dedup.near_duplicate_groups(empty).count() == 0
 
 
+def test_edits_of_one_text_around_the_threshold(spark):
+    """Versions of one text, some linked to it, some only to each other, some to none."""
+    rng = random.Random(5)
+    base = sentence(rng, 150).split()
+    versions = [base]
+    for i in range(150):
+        words = list(versions[-1] if i % 3 == 1 else base)
+        for _ in range(rng.randint(1, 4) if i % 3 == 1 else rng.randint(2, 12)):
+            words[rng.randrange(150)] = sentence(rng, 1)
+        versions.append(words)
+    versions = [" ".join(words) for words in versions]
+    docs = spark.createDataFrame(list(enumerate(versions)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicate_groups(docs).collect()}
+    expected = near_groups(versions)
+    sizes = Counter(group for _, group in expected.values())
+    assert found == expected and max(sizes.values()) > 10 and len([n for n in sizes.values() if 1 < n < 20]) > 3
+
+
 def test_lines_like_an_earlier_one_go(docs, empty, texts):
     seen, expected = [], set()
     for i, text in enumerate(texts):

@@ -230,8 +230,10 @@ def near_duplicate_groups(
     compared = stored(_compared(stars, docs, shingle, percent))
     # Documents under a key whose centre is far from one of them, and that have no other centre in common.
     far = placed.filter("NOT near").select("key", "b", "centres")
-    others = placed.select("key", F.col("b").alias("a"), F.col("centres").alias("a_centres"))
-    apart = far.join(others, "key").filter((a != b) & _alike(percent) & ~F.arrays_overlap("centres", "a_centres"))
+    others = placed.select("key", F.col("b").alias("a"), F.col("near").alias("a_near"), F.col("centres").alias("a_centres"))
+    # If both are far, the pair is taken in one order only.
+    once = (a != b) & (F.col("a_near") | (a < b))
+    apart = far.join(others, "key").filter(once & _alike(percent) & ~F.arrays_overlap("centres", "a_centres"))
     pairs = stored(apart.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
     links = compared.union(_compared(pairs, docs, shingle, percent)).filter("linked").select("a", "b")
     groups = connected_components(links.union(_differing_alike(compared, percent)))

@@ -16,6 +16,8 @@ GAP = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 ROWS_AT_ONCE = 256
+# Ids are broadcast up to this many (a few MB), joined by shuffle beyond.
+BROADCAST_IDS = 250_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,13 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` is among ``ids``, which may repeat; few ids leave the texts where they are."""
+    ids = ids.distinct()
+    few = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
 def words(text: Column) -> Column:
     """The words of a text as an array; empty for null."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), GAP), lambda w: w != "")

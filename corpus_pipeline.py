@@ -17,7 +17,7 @@ from chainlake.llm.line_dedup import remove_similar_lines
 from chainlake.llm.mixing import mix_sources
 from chainlake.llm.near_dedup import near_duplicate_groups
 from chainlake.llm.quality import quality
-from chainlake.llm.text import documents
+from chainlake.llm.text import WORD, documents
 from chainlake.session import shared_dir
 
 
@@ -28,7 +28,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines like an earlier one; a document left without any text goes."""
-    kept = remove_similar_lines(docs).filter("n_removed = 0 OR trim(text) != ''")
+    kept = remove_similar_lines(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chainlake.llm import bpe, chat, fingerprints, line_dedup, mixing, near_dedup, pii, quality, secret_scan, sharding
 
 DOCS = "doc_id long, text string, source string, size long"
@@ -91,8 +92,8 @@ def test_lines_like_an_earlier_one_go(docs, empty, texts):
     for i, text in enumerate(texts):
         for at, line in enumerate((text or "").split("\n")):
             words = line.split()
-            if len(words) >= 5:
-                tokens = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+            if words:
+                tokens = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))}
                 if any(alike(tokens, other) for other in seen):
                     expected.add((i, at))
                 seen.append(tokens)
@@ -103,6 +104,14 @@ def test_lines_like_an_earlier_one_go(docs, empty, texts):
     assert line_dedup.remove_similar_lines(empty).count() == 0
 
 
+def test_a_copy_leaves_no_short_lines(spark):
+    long = "one two three four five six"
+    rows = [(1, f"Short line.\n\n{long}\nEnd"), (2, f"Short line.\n\n{long}\nEnd"), (3, "Short  line.\nline. Short\n"), (4, None)]
+    copies = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, copies, "").collect()}
+    assert left == {1: rows[0][1], 3: "line. Short\n", 4: None}
+
+
 def test_quality_counts(docs):
     for row in quality.quality(docs).select("text", "quality.*").collect():
         text = row.text or ""

@@ -36,7 +36,11 @@ DIGEST = re.compile(
 )
 # Identifiers and paths: words of letters joined by separators, with short numbers at most.
 IDENTIFIER = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[0-9]{1,4})(?:[+/_=-]+|(?=[A-Z0-9])|$))+")
-MAX_CHARS_PER_TOKEN = 2.0
+# Random keys of capitals and digits can look the same, so without a separator between all
+# parts the letters must be words: in lower case those take few tokens.
+SEPARATED = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+")
+LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+MAX_CHARS_PER_TOKEN, MIN_CHARS_PER_WORD_TOKEN = 2.0, 2.5
 
 
 @lru_cache(maxsize=2)
@@ -52,6 +56,15 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def is_identifier(word: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether a string is made of words, or of parts with separators between them, and short numbers."""
+    if not IDENTIFIER.fullmatch(word):
+        return False
+    runs = [run.lower() for run in LETTERS.findall(word)]
+    n_tokens = sum(len(encoding.encode_ordinary(run)) for run in runs)
+    return bool(SEPARATED.fullmatch(word)) or sum(map(len, runs)) >= MIN_CHARS_PER_WORD_TOKEN * n_tokens
+
+
 def random_spans(
     text: str, encoding: tiktoken.Encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN
 ) -> list[Span]:
@@ -61,9 +74,9 @@ def random_spans(
         word = match[0]
         if word.isalpha() or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word):
             continue
-        if DIGEST.fullmatch(word) or IDENTIFIER.fullmatch(word):
+        if DIGEST.fullmatch(word) or len(word) >= max_chars_per_token * len(encoding.encode_ordinary(word)):
             continue
-        if len(word) < max_chars_per_token * len(encoding.encode_ordinary(word)):
+        if not is_identifier(word, encoding):
             found.append(("random", *match.span()))
     return found
 

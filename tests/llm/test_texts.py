@@ -170,6 +170,21 @@ def test_secrets_and_personal_data(spark):
     assert cut(first.tagged) == [("phone", "(555) 010-2234")] and second.tagged == []
 
 
+def test_random_keys_of_capitals_are_secrets():
+    """The keys are made up for the test."""
+    with open(bpe.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = bpe.vocabulary(file.read(), special_tokens={})
+    rng = random.Random(5)
+    for alphabet in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"):
+        for length in (20, 32):
+            keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(500)]
+            keys = [key for key in keys if re.search("[0-9]", key)]
+            found = [key for key in keys if secret_scan.random_spans(f"see {key}.", encoding)]
+            assert len(found) > 0.99 * len(keys)
+    names = "MAX_BUFFER_SIZE_4096_BYTES_2 USD/EUR/GBP/JPY/2020 SHA256WITHRSA2048ENCRYPTION CVE-2021-44228-RHSA-2021-5132"
+    assert secret_scan.random_spans(names, encoding) == []
+
+
 def test_tagger_on_held_out_examples():
     """A fifth of the labelled rows at a time is tagged by a model of the others."""
     right = total = 0

@@ -1,8 +1,11 @@
 """Chat formatting: conversations cut into windows of whole turns under a token budget.
 
-The running total of a conversation's tokens places each turn in a window.  A window starts
-with the conversation's system turn and some of the turns before it, repeated as context;
-the loss mask covers assistant texts only where they are new, so each is learnt once.
+A window starts with the conversation's system turn and some of the turns before it, repeated
+as context; the loss mask covers assistant texts only where they are new, so each is learnt
+once.
+
+Long conversations are cut into stretches of a fixed number of turns first, so that no task
+has to hold a whole one.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ from chainlake.llm.running import running_totals
 from chainlake.llm.text import map_texts, tokenizer_file
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
-TURN_TOKENS = 5  # what the marks of a turn add
+TURN_TOKENS = 3  # the two marks of a turn and the line break after it
+LEAST_TOKENS = TURN_TOKENS + 1  # a turn without role and text still has a line break between them
 WINDOW_TOKENS, HISTORY_TOKENS = 1024, 256
+STRETCH = 256  # turns
 
 # Control strings of common chat templates.  Inside texts each gets a backslash after its first
 # sign, and so does one that already has backslashes there: taking one away restores the text.
@@ -60,6 +65,37 @@ def render(turns: list[dict]) -> tuple[str, list[dict]]:
     return "".join(parts), spans
 
 
+def cut_windows(turns: list[dict], system: dict | None, window_tokens: int, history_tokens: int) -> list[list[dict]]:
+    """Windows of the turns that aren't marked as repeated, each with its context in front.
+
+    Turns marked as repeated come first and serve as context only.  ``system``, the
+    conversation's first turn, leads every window and is new in the first one.
+    """
+    if system and turns[0]["at"] == 0:
+        turns = turns[1:]
+        if not turns:
+            return [[system | {"repeated": False}]]
+    room = window_tokens - (system["tokens"] if system else 0)
+    sizes = [turn["tokens"] for turn in turns]
+    start = sum(turn["repeated"] for turn in turns)
+    windows = []
+    while start < len(turns):
+        context, end = start, start + 1
+        used, history = sizes[start], 0
+        while end < len(turns) and used + sizes[end] <= room:
+            used += sizes[end]
+            end += 1
+        while context and history + sizes[context - 1] <= history_tokens and used + sizes[context - 1] <= room:
+            context -= 1
+            history += sizes[context]
+            used += sizes[context]
+        first = turns[start]["at"] == (1 if system else 0)
+        lead = [system | {"repeated": not first}] if system else []
+        windows.append(lead + [t | {"repeated": i < start} for i, t in enumerate(turns[context:end], context)])
+        start = end
+    return windows
+
+
 def format_conversations(
     turns: DataFrame,
     window_tokens: int = WINDOW_TOKENS,
@@ -69,64 +105,60 @@ def format_conversations(
     """Windows of conversations: ``conv_id``, ``part``, ``n_repeated``, ``formatted``, ``loss``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role``, ``text``; null roles and texts count as
-    empty, null turns come first, and equal turn numbers are ordered by role and text.  The first
-    ``n_repeated`` turns of a window are context.  ``loss`` holds spans of code points, ends
-    exclusive.  A window holds at most ``window_tokens`` besides the system turn, unless its
-    last turn alone is longer.
+    empty, null turns come first, and equal turn numbers are ordered by role and text.
+    ``part`` is the place of a window's first new turn, from 0.  The first ``n_repeated``
+    turns of a window are context.  ``loss`` holds spans of code points, ends exclusive.  A
+    window as formatted holds at most ``window_tokens``, unless the system turn and one turn
+    are longer by themselves.
     """
     with open(ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
 
-    def count_tokens() -> Callable:
-        encoding = vocabulary(ranks, special_tokens={})
-
-        def count(conv_id: object, turn: int | None, role: str | None, text: str | None) -> tuple:
-            return conv_id, turn, role or "", text or "", TURN_TOKENS + len(encoding.encode_ordinary(text or ""))
-
-        return lambda *columns: list(map(count, *columns))
-
     kind = turns.schema["conv_id"].dataType.simpleString()
-    counted = map_texts(
-        turns.withColumn("turn", F.col("turn").cast("long")),
-        ["conv_id", "turn", "role", "text"],
-        count_tokens,
-        f"conv_id {kind}, turn bigint, role string, text string, tokens bigint",
+    ordered = turns.select(
+        "conv_id", F.col("turn").cast("long"), *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))
     ).withColumns({"one": F.lit(1).cast("long"), "block": F.coalesce(F.floor(F.col("turn") / 1024), F.lit(-(2**53)))})
-    stride = window_tokens - history_tokens
-    placed = running_totals(counted, ["conv_id"], "block", ["turn", "role", "text"], {"at": "one", "before": "tokens"})
-    own = F.floor(F.col("before") / stride)
-    # A turn is context of the next window if it starts within the history before it.
-    reached = F.floor((F.col("before") + history_tokens) / stride)
-    leads = (F.col("at") == 0) & (F.col("role") == "system")
-    placed = placed.withColumns({"own": own, "leads": leads})
+    placed = running_totals(ordered, ["conv_id"], "block", ["turn", "role", "text"], {"at": "one"})
     turn = lambda repeated: F.struct("at", F.lit(repeated).alias("repeated"), "role", "text")
-    place = lambda part, repeated: F.struct(part.alias("part"), turn(repeated).alias("turn"))
-    new, again = place(F.col("own"), False), place(reached, True)
-    shown = placed.select(
-        "conv_id", F.explode(F.when((reached > own) & ~leads, F.array(new, again)).otherwise(F.array(new))).alias("shown")
-    ).select("conv_id", "shown.*")
-    windows = (
-        shown.groupBy("conv_id", "part")
+    shown = lambda stretch, repeated: F.struct(stretch.alias("stretch"), turn(repeated).alias("turn"))
+    stretch = F.floor(F.col("at") / STRETCH)
+    new, again = shown(stretch, False), shown(stretch + 1, True)
+    # As many turns as the history can hold, and at least one, are there as context for the next stretch.
+    reaches = F.col("at") % STRETCH >= STRETCH - max(1, min(STRETCH - 1, history_tokens // LEAST_TOKENS))
+    stretches = (
+        placed.select("conv_id", F.explode(F.when(reaches, F.array(new, again)).otherwise(F.array(new))).alias("shown"))
+        .select("conv_id", "shown.*")
+        .groupBy("conv_id", "stretch")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .filter(F.exists("turns", lambda t: ~t["repeated"]))
     )
-    systems = placed.filter("leads").select("conv_id", F.array(turn(True)).alias("system"))
-    windows = windows.join(systems, "conv_id", "left").withColumn(
-        "turns", F.when((F.col("part") > 0) & F.col("system").isNotNull(), F.concat("system", "turns")).otherwise(F.col("turns"))
-    )
+    systems = placed.filter("at = 0 AND role = 'system'").select("conv_id", turn(False).alias("system"))
 
     def rendered() -> Callable:
-        def one(conv_id: object, part: int, turns: list[dict]) -> tuple:
-            return conv_id, part, sum(t["repeated"] for t in turns), *render(turns)
+        encoding = vocabulary(ranks, special_tokens={})
+
+        def sized(turn: dict) -> dict:
+            shown = f"{escape_role(turn['role'])}\n{escape(turn['text'])}"
+            return turn | {"tokens": TURN_TOKENS + len(encoding.encode_ordinary(shown))}
+
+        def window(turns: list[dict]) -> dict:
+            n_repeated = sum(t["repeated"] for t in turns)
+            formatted, loss = render(turns)
+            return {"part": turns[n_repeated]["at"], "n_repeated": n_repeated, "formatted": formatted, "loss": loss}
+
+        def one(conv_id: object, turns: list[dict], system: dict | None) -> tuple:
+            cut = cut_windows(list(map(sized, turns)), system and sized(system), window_tokens, history_tokens)
+            return conv_id, list(map(window, cut))
 
         return lambda *columns: list(map(one, *columns))
 
+    window = "part: bigint, n_repeated: int, formatted: string, loss: array<struct<start:bigint,end:bigint>>"
     return map_texts(
-        windows,
-        ["conv_id", "part", "turns"],
+        stretches.join(systems, "conv_id", "left"),
+        ["conv_id", "turns", "system"],
         rendered,
-        f"conv_id {kind}, part bigint, n_repeated int, formatted string, loss array<struct<start:bigint,end:bigint>>",
-    )
+        f"conv_id {kind}, windows array<struct<{window}>>",
+    ).select("conv_id", F.inline("windows"))
 
 
 def read_back(formatted: str, n_repeated: int) -> list[tuple[str, str]]:

@@ -211,6 +211,22 @@ def test_chat_windows_read_back(spark):
     assert (one.n_turns, one.loss_sha256) == (60, hashlib.sha256(learnt.encode()).hexdigest())
 
 
+def test_chat_windows_fit(spark):
+    """The turns are made up for the test."""
+    rng = random.Random(9)
+    turns = [(1, 0, "system", sentence(rng, 20))]
+    for conv in (1, 2):
+        turns += [(conv, i, ("user", "assistant")[i % 2 == 0], f"{i}: {sentence(rng, rng.choice([3, 30, 70]))}") for i in range(1, 700)]
+    turns += [(3, i, "assistant", f"{i}: {sentence(rng, 40)}") for i in range(300)]
+    turns += [(4, 0, "system", "alone"), (5, 0, "user", sentence(rng, 150)), (5, 1, "assistant", "yes"), (5, 2, "user", "so?")]
+    windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    with open(bpe.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = bpe.vocabulary(file.read(), special_tokens={chat.BEGIN: 60_000, chat.END: 60_001})
+    assert max(len(encoding.encode(w.formatted, allowed_special="all")) for w in windows) <= chat.WINDOW_TOKENS
+    new = [(w.conv_id, *turn) for w in sorted(windows) for turn in chat.read_back(w.formatted, w.n_repeated)]
+    assert new == [(c, role, text) for c, _, role, text in turns]
+
+
 def test_fingerprints(docs, texts):
     terms = fingerprints.lexicon(docs)
     found = {r.doc_id: r.f for r in docs.select("doc_id", fingerprints.fingerprint(F.col("text"), terms).alias("f")).collect()}

@@ -2,7 +2,7 @@
 
 A window starts with the conversation's system turn and some of the turns before it, repeated
 as context; the loss mask covers assistant texts only where they are new, so each is learnt
-once.
+once.  An assistant turn is always in one window with the turn before it, which it answers.
 
 Long conversations are cut into stretches of a fixed number of turns first, so that no task
 has to hold a whole one.
@@ -77,14 +77,24 @@ def cut_windows(turns: list[dict], system: dict | None, window_tokens: int, hist
             return [[system | {"repeated": False}]]
     room = window_tokens - (system["tokens"] if system else 0)
     sizes = [turn["tokens"] for turn in turns]
+    answers = [turn["role"] == "assistant" for turn in turns]
     start = sum(turn["repeated"] for turn in turns)
     windows = []
     while start < len(turns):
-        context, end = start, start + 1
-        used, history = sizes[start], 0
+        # An answer at the start needs the turn before it, and a turn at the start its answer.
+        context = start - 1 if start and answers[start] else start
+        end = start + 1
+        if end < len(turns) and answers[end] and not answers[start]:
+            end += 1
+        used, least = sum(sizes[context:end]), end
         while end < len(turns) and used + sizes[end] <= room:
             used += sizes[end]
             end += 1
+        # Cut before a turn that isn't an answer, unless the window has none.
+        if end < len(turns):
+            end = next((i for i in range(end, least - 1, -1) if not answers[i]), end)
+            used = sum(sizes[context:end])
+        history = sum(sizes[context:start])
         while context and history + sizes[context - 1] <= history_tokens and used + sizes[context - 1] <= room:
             context -= 1
             history += sizes[context]
@@ -108,8 +118,8 @@ def format_conversations(
     empty, null turns come first, and equal turn numbers are ordered by role and text.
     ``part`` is the place of a window's first new turn, from 0.  The first ``n_repeated``
     turns of a window are context.  ``loss`` holds spans of code points, ends exclusive.  A
-    window as formatted holds at most ``window_tokens``, unless the system turn and one turn
-    are longer by themselves.
+    window as formatted holds at most ``window_tokens``, unless the system turn, one turn and
+    its answer are longer by themselves.
     """
     with open(ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()

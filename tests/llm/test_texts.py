@@ -211,7 +211,7 @@ def test_chat_windows_read_back(spark):
     assert (one.n_turns, one.loss_sha256) == (60, hashlib.sha256(learnt.encode()).hexdigest())
 
 
-def test_chat_windows_fit(spark):
+def test_chat_windows_fit_and_keep_answers_with_questions(spark):
     """The turns are made up for the test."""
     rng = random.Random(9)
     turns = [(1, 0, "system", sentence(rng, 20))]
@@ -223,7 +223,13 @@ def test_chat_windows_fit(spark):
     with open(bpe.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
         encoding = bpe.vocabulary(file.read(), special_tokens={chat.BEGIN: 60_000, chat.END: 60_001})
     assert max(len(encoding.encode(w.formatted, allowed_special="all")) for w in windows) <= chat.WINDOW_TOKENS
-    new = [(w.conv_id, *turn) for w in sorted(windows) for turn in chat.read_back(w.formatted, w.n_repeated)]
+    new, before = [], {(c, i): (role, text) for c, i, role, text in turns}
+    for w in sorted(windows):
+        shown = chat.read_back(w.formatted, 0)
+        new += [(w.conv_id, *turn) for turn in shown[w.n_repeated :]]
+        for role, text in shown[w.n_repeated :]:
+            place = int(text.split(":")[0]) if role == "assistant" and ":" in text else 0
+            assert (w.conv_id, place - 1) not in before or before[w.conv_id, place - 1] in shown
     assert new == [(c, role, text) for c, _, role, text in turns]
 
 

@@ -4,6 +4,9 @@ Very common terms say little and very rare ones change with every typing error,
 terms within a band of inverse document frequency count.  The whole term set is hashed, and
 so is its overlap with each of 48 random parts of the lexicon: an edit changes only the
 parts that hold one of the changed terms, so the share of equal parts measures likeness.
+
+A few terms can be common to unrelated texts, so a text of which the lexicon knows too little
+(a short one, or one in a rare language or style) is hashed by all its words.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from chainlake.llm.text import words
 
 # Terms in 1 to 20 of 100 documents.
 LEAST_SHARE, MOST_SHARE = 0.01, 0.2
+# Terms of the lexicon that a text must have, and their least share of its distinct words.
+LEAST_TERMS, LEAST_KNOWN = 16, 0.1
 SUBSETS = 48
 # Random parts hold every 16th, 64th or 256th term, so that short and long texts have some
 # parts with few of their terms.
@@ -37,7 +42,8 @@ def lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHAR
 def fingerprint(text: Column, terms: list[int]) -> Column:
     """The fingerprint of a text: 49 hashes or dashes (for parts without terms), joined by dots.
 
-    Equal texts have equal fingerprints.  A text with no term of the lexicon is hashed by all
+    Equal texts have equal fingerprints.  A text with fewer than ``LEAST_TERMS`` terms
+    of the lexicon, or with a share below ``LEAST_KNOWN`` of its words in it, is hashed by all
     its words; null and empty texts have dashes only.
     """
     every = F.array_distinct(F.transform(words(text), lambda word: F.xxhash64(word)))
@@ -55,7 +61,8 @@ def fingerprint(text: Column, terms: list[int]) -> Column:
 
     def sorted_terms(hashes: Column) -> Column:
         known = F.filter(hashes, lambda term: term.isin(terms))
-        return F.transform(F.array(known), lambda x: F.sort_array(F.when(F.size(x) > 0, x).otherwise(hashes)))
+        enough = lambda x: (F.size(x) >= LEAST_TERMS) & (F.size(x) >= LEAST_KNOWN * F.size(hashes))
+        return F.transform(F.array(known), lambda x: F.sort_array(F.when(enough(x), x).otherwise(hashes)))
 
     return F.get(F.transform(F.flatten(F.transform(F.array(every), sorted_terms)), parts), F.lit(0))
 

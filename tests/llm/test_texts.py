@@ -241,3 +241,17 @@ def test_fingerprints(docs, texts):
     share = docs.sparkSession.createDataFrame([(found[0], found[45]), (found[0], found[1])], "a string, b string")
     near, far = (r[0] for r in share.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect())
     assert near > far
+
+
+def test_texts_of_a_rare_style_have_their_own_fingerprints(spark):
+    rng = random.Random(11)
+    common = [f"common{i}" for i in range(60)]
+    rows = [" ".join(rng.sample(common, 8) + [f"word{i}"]) for i in range(300)]
+    # Two short texts with the same common words, and two long ones with a few of them.
+    rare = [f"common1 common2 {name}{i}" for i, name in enumerate("ab")]
+    rare += [" ".join(common[:20] + [f"{name}{i}" for i in range(400)]) for name in "cd"]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(rows + rare)], "doc_id long, text string")
+    terms = fingerprints.lexicon(docs)
+    assert len(terms) == 60
+    shown = docs.filter("doc_id >= 300").select(fingerprints.fingerprint(F.col("text"), terms).alias("f")).collect()
+    assert len({r.f for r in shown}) == 4

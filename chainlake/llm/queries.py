@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm import bpe, mixing, near_dedup, pii, quality, secret_scan, sharding
+from chainlake.llm import bpe, mixing, near_dedup, packing, pii, quality, secret_scan, sharding, whitening
 from chainlake.llm import line_dedup as lines
 from chainlake.llm.text import documents
 
@@ -100,3 +100,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the lines left after removing those like an earlier line of the corpus."""
     return lines.remove_similar_lines(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 2,048 tokens."""
+    pieces = packing.encode_pieces(documents(spark, data_dir).select("doc_id", "text"))
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.place_pieces(checked)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the eight components of greatest variance."""
+    rows = whitening.whiten_embeddings(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return rows.withColumn("deviation", F.col("deviation").cast("long"))

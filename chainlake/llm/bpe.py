@@ -15,7 +15,7 @@ import re
 from array import array
 from collections import OrderedDict
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,8 @@ from chainlake.llm.text import map_texts, tokenizer_file
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # By that pattern a space or line end after anything but white space always begins a word.
 WORD_START = re.compile(r"(?<=\S)[ \n]")
+LONG_SPACE = 10_000
+SPACES = re.compile(rf"[^\S\x1C-\x1F]{{{LONG_SPACE},}}")
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 ROLL = 16  # characters under the rolling hash, a power of two
@@ -45,15 +47,43 @@ class Chunk(NamedTuple):
     ids: array
 
 
-def vocabulary(ranks: bytes, special_tokens: dict[str, int]) -> tiktoken.Encoding:
+class Encoding(tiktoken.Encoding):
+    """A byte-pair encoding that also takes very long white space, at which the split pattern gives up."""
+
+    def __init__(self, ranks: dict[bytes, int], special_tokens: dict[str, int]) -> None:
+        super().__init__("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special_tokens)
+        self.ranks, self.special_tokens = ranks, tuple(special_tokens)
+
+    @cached_property
+    def pieces(self) -> tiktoken.Encoding:
+        """Encodes a text that is known to be one piece."""
+        return tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
+    def _in_parts(self, text: str, encode: Callable[[str], list[int]], special_tokens: tuple[str, ...]) -> list[int]:
+        if len(text) < LONG_SPACE:
+            return encode(text)
+        ids, done = [], 0
+        for space in SPACES.finditer(text):
+            start, end = space.span()
+            # White space is one piece, but for its last character where a word follows.
+            if end < len(text) and not text.startswith(special_tokens, end):
+                end -= 1
+            ids += encode(text[done:start]) + self.pieces.encode_ordinary(text[start:end])
+            done = end
+        return ids + encode(text[done:])
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        return self._in_parts(text, super().encode_ordinary, ())
+
+    def encode_all(self, text: str) -> list[int]:
+        """Ids of a text in which the strings of special tokens are those tokens."""
+        return self._in_parts(text, partial(super().encode, allowed_special="all"), self.special_tokens)
+
+
+def vocabulary(ranks: bytes, special_tokens: dict[str, int]) -> Encoding:
     """The encoding of a rank file: lines of a base64 token and its rank."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding(
-        "ranks",
-        pat_str=PIECES,
-        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
-        special_tokens=special_tokens,
-    )
+    return Encoding({base64.b64decode(token): int(rank) for token, rank in pairs}, special_tokens)
 
 
 def cuts(text: str) -> list[int]:
@@ -76,13 +106,13 @@ def cuts(text: str) -> list[int]:
 class ChunkEncoder:
     """Encodes texts chunk by chunk with a cache; results equal those of the plain encoding."""
 
-    def __init__(self, encoding: tiktoken.Encoding, cache_chars: int = CACHE_CHARS) -> None:
+    def __init__(self, encoding: Encoding, cache_chars: int = CACHE_CHARS) -> None:
         self.encoding = encoding
         self.cache: OrderedDict[str, Chunk | None] = OrderedDict()
         self.cached_chars, self.cache_chars = 0, cache_chars
 
     def _ids(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all")
+        return self.encoding.encode_all(text)
 
     def _chunk(self, text: str) -> Chunk | None:
         """The encoded inside of a chunk; None if no two word starts are in it."""

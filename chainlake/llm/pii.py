@@ -119,7 +119,7 @@ def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, by kind and start."""
     digits = lambda match: re.sub("[^0-9]", "", match[0])
     found = [("email", *span) for span in mail_addresses(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if 16 <= len(d := digits(m)) <= 19 and luhn(d)]
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits(m)) <= 15]
     return found
@@ -127,7 +127,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 def shape(word: str) -> str:
     """Letters as x or X, runs of digits as d and their length, other signs as they are."""
-    word = re.sub("[0-9]+", lambda m: f"\0{min(len(m[0]), 30)}\1", word[:80])
+    word = re.sub("[0-9]+", lambda m: f"\0{min(len(m[0]), 30)}\1", word)
     word = re.sub("[^\\W\\d_]+", lambda m: "X" if m[0].isupper() else "x", word)
     return word.replace("\0", "d").replace("\1", "")
 

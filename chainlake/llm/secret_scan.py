@@ -34,8 +34,8 @@ DIGEST = re.compile(
     r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
 )
-# Identifiers and paths: words of letters joined by separators, with short numbers at most.
-IDENTIFIER = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[0-9]{1,4})(?:[+/_=-]+|(?=[A-Z0-9])|$))+")
+# Runs of capitals, each with the small letters after it.
+CASED = re.compile(r"([A-Z]*+)([a-z]*+)")
 # Random keys of capitals and digits can look the same, so without a separator between all
 # parts the letters must be words: in lower case those take few tokens.
 SEPARATED = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+")
@@ -56,9 +56,14 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def is_worded(word: str) -> bool:
+    """Whether a string can be cut into numbers and words of two letters or more, capitals in front."""
+    return not re.search("[0-9][a-z]", word) and all(len(small) > 1 and len(capitals) != 2 if small else len(capitals) != 1 for capitals, small in CASED.findall(word))
+
+
 def is_identifier(word: str, encoding: tiktoken.Encoding) -> bool:
-    """Whether a string is made of words, or of parts with separators between them, and short numbers."""
-    if not IDENTIFIER.fullmatch(word):
+    """Whether a string is made of words, or of parts with separators between them, and numbers."""
+    if not is_worded(word):
         return False
     runs = [run.lower() for run in LETTERS.findall(word)]
     n_tokens = sum(len(encoding.encode_ordinary(run)) for run in runs)

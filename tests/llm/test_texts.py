@@ -255,3 +255,27 @@ def test_texts_of_a_rare_style_have_their_own_fingerprints(spark):
     assert len(terms) == 60
     shown = docs.filter("doc_id >= 300").select(fingerprints.fingerprint(F.col("text"), terms).alias("f")).collect()
     assert len({r.f for r in shown}) == 4
+
+
+def test_rows_that_repeat_an_id_lose_no_new_line(spark):
+    line = "one two three four five six"
+    rows = [(1, f"{line}\nonly here"), (1, f"and here\n{line}"), (1, f"{line}\nonly here"), (2, f"{line}\nlast")]
+    found = line_dedup.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # Equal rows count as one document, and one of the other two rows keeps the line.
+    left = sorted(r.text for r in found)
+    assert "last" in left and sum(line in text for text in left) in (1, 2)
+    assert all(any(part in text for text in left) for part in ("only here", "and here"))
+
+
+def test_many_lines_that_share_a_rare_part(spark):
+    """A template whose lines mostly stay below the threshold, some just above it."""
+    rng = random.Random(8)
+    start = sentence(rng, 12).split()
+    lines = []
+    for i in range(400):
+        words = start + sentence(rng, 6).split() if i % 4 else start + sentence(rng, 1).split()
+        lines.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, lines)]
+    expected = {(i, 0) for i in range(400) if any(alike(sets[i], sets[j]) for j in range(i))}
+    assert {tuple(r) for r in line_dedup.similar_lines(docs).collect()} == expected and 90 < len(expected) < 400

@@ -21,12 +21,15 @@ from chainlake.operators.sequence import sequence_gaps
 from chainlake.functions.keys import audit_columns
 from chainlake.plans import analytics as A
 from chainlake.plans import audits as O
+from chainlake.plans import balances as L
 from chainlake.plans import blocks as B
 from chainlake.plans import defi as D
 from chainlake.plans import ingest as G
 from chainlake.plans import metrics as H
 from chainlake.plans import prices as P
+from chainlake.plans import programs as R
 from chainlake.plans import transactions as X
+from chainlake.session import shared_dir
 
 
 def _lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -431,13 +434,13 @@ def surrogate_keys(spark: SparkSession, data_dir: str, as_of=None, run_id: str =
 
 # Persisted tables, incremental runs and check suites -------------------------------
 
-def _store(spark: SparkSession, job: str):
+def _store(spark: SparkSession, job: str, root: str | None = None):
+    """The tables below ``root``, which later runs find again; without it, below a new shared folder."""
     import uuid
 
     from chainlake.operators.store import TableStore
-    from chainlake.session import shared_dir
 
-    return TableStore(spark, f"{shared_dir(spark)}/chainlake/{job}-{uuid.uuid4().hex[:12]}")
+    return TableStore(spark, root) if root else TableStore(spark, f"{shared_dir(spark)}/chainlake/{job}-{uuid.uuid4().hex[:12]}")
 
 
 def _split_time(lake: Lake):
@@ -558,46 +561,113 @@ def non_core_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realtime_ingest_run(spark: SparkSession, data_dir: str, as_of=None, head: int | None = None,
-                        limit: int = config.REQUEST_LIMIT, days: int = 3) -> DataFrame:
+                        limit: int = config.REQUEST_LIMIT, days: int = 3, store_dir: str | None = None) -> DataFrame:
     """Fold recently registered lines into the landed ledger, then plan requests for missing heights.
 
     ``head`` defaults to the highest height in the feed.  The ledger and the manifest are
-    written to the store; the manifest is returned.
+    written to the tables below ``store_dir``, where the next run finds the ledger; the manifest
+    is returned.
     """
     lake = _lake(spark, data_dir)
     now = as_of or lake.as_of
     if head is None:
         head = lake.parsed.agg(F.max("block_number")).first()[0] or 0
-    store = _store(spark, "realtime_ingest_run")
+    store = _store(spark, "realtime_ingest_run", store_dir)
     recent = G.landed_heights(G.parse_feed(G.recent_lines(lake.feed, now, days)))
     prior = store.read("landed_heights")
     ledger = G.merge_ledger(prior, recent)
-    store.spark_overwrite_all("landed_heights", ledger, None)
+    store.write("landed_heights", ledger)
     manifest = G.backfill_manifest(G.expected_heights(spark, head), store.read("landed_heights"), limit)
     store.write("request_manifest", manifest)
     return store.read("request_manifest")
 
 
-def completeness_history(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+def completeness_history(spark: SparkSession, data_dir: str, n: int = 4, store_dir: str | None = None) -> DataFrame:
     """Block audits at increasing times, each re-checking only a recent window or from the
-    last missing height, appended to a history that earlier runs never change."""
-    from chainlake.plans import refresh as R
+    last missing height, appended to the history below ``store_dir`` that earlier runs never change."""
+    from chainlake.plans import refresh
 
     lake = _lake(spark, data_dir)
-    store = _store(spark, "completeness_history")
-    previous = None
-    for as_of in R.schedule(lake.feed, n):
+    store = _store(spark, "completeness_history", store_dir)
+    for as_of in refresh.schedule(lake.feed, n):
         seen = Lake(spark, data_dir, feed=lake.feed.where(F.col("inserted_timestamp") <= F.lit(as_of)))
-        scope = O.audit_scope(seen.fact_blocks, as_of, previous)
-        row = O.blocks_completeness(seen.fact_blocks, as_of, scope=scope)
-        store.append("blocks_completeness", row)
-        previous = row.first().asDict()
+        scope = O.audit_scope(seen.fact_blocks, as_of, store.read("blocks_completeness"))
+        store.append("blocks_completeness", O.blocks_completeness(seen.fact_blocks, as_of, scope=scope))
     hist = store.read("blocks_completeness")
     return hist.select(
         "test_timestamp", "min_block", "max_block", "blocks_tested", "blocks_impacted_count", "blocks_impacted_array"
     )
 
 
+# Times of the transaction and call audits of a first load and two later runs.
+CHILD_AUDIT_RUNS = ("2024-09-25 00:00:00", "2024-10-10 00:00:00", "2024-10-20 00:00:00")
+
+
+def child_audit_history(spark: SparkSession, data_dir: str, runs: tuple[str, ...] = CHILD_AUDIT_RUNS,
+                        store_dir: str | None = None) -> DataFrame:
+    """Transaction and call audits at the given times, appended to the history below ``store_dir``.
+
+    A run sees the lines registered before it.  What it tests again follows from the history's
+    newest row of the same audit.
+    """
+    store = _store(spark, "child_audit_history", store_dir)
+    for as_of in runs:
+        seen = Lake.with_next(spark, data_dir, before=as_of)
+        for name, audit, inputs in (
+            ("transactions", O.transactions_completeness, (seen.blocks, seen.transactions)),
+            ("transitions", O.transitions_completeness, (seen.transactions, seen.transitions)),
+        ):
+            history = store.read("child_audits")
+            earlier = None if history is None else history.where(F.col("test_name") == name)
+            if earlier is not None and earlier.isEmpty():
+                earlier = None
+            row = audit(seen.fact_blocks, *inputs, as_of, history=earlier)
+            store.append("child_audits", row.withColumnRenamed(f"{name}_impacted_count", "items_impacted_count").select(
+                "test_name", "test_timestamp", "min_block", "max_block", "min_block_timestamp", "max_block_timestamp",
+                "blocks_tested", "blocks_impacted_count", "blocks_impacted_array", "items_impacted_count",
+            ))
+    return store.read("child_audits")
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Lines that ingest can't use, written to a quarantine table with the reason and whether the block came after all."""
+    store = _store(spark, "feed_quarantine", store_dir)
+    store.write("feed_lines", G.classified_lines(Lake.with_next(spark, data_dir).feed))
+    store.write("quarantine", G.quarantined(store.read("feed_lines")))
+    return store.read("quarantine")
+
+
+# Programs, balances and payers ----------------------------------------------------
+
+def program_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All programs that each deployed program relies on, to see what an upgrade or a fault affects."""
+    shared_dir(spark)
+    return R.program_dependencies(Lake.with_next(spark, data_dir).deployments)
+
+
+def program_first_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake.with_next(spark, data_dir)
+    return R.program_first_calls(X.dim_programs(spark, lake.deployments), lake.transitions)
+
+
+def token_holder_balances_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _lake(spark, data_dir)
+    return L.token_holder_balances_daily(lake.fact_transfers, lake.fees, lake.fact_blocks, lake.dim_tokens)
+
+
+def payer_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.payer_retention_weekly(_lake(spark, data_dir).fact_transactions)
+
+
+def solution_reward_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.solution_reward_share_daily(_lake(spark, data_dir).solutions)
+
+
+def hash_link_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks that don't link to the block below them; no rows means the chain is whole."""
+    return O.hash_link_breaks(Lake.with_next(spark, data_dir).blocks)
+
+
 def write_clustered_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transfer ledger partitioned by date and sorted by tx id, then read it back."""
     from chainlake.plans import layout as L

@@ -37,6 +37,16 @@ class Lake:
         self.data_dir = data_dir.rstrip("/")
         self._feed = feed
 
+    @classmethod
+    def with_next(cls, spark: SparkSession, data_dir: str, before=None) -> Lake:
+        """The lake over ``block_feed`` and ``block_feed_next`` read as one feed; ``before`` cuts by registration time."""
+        first, following = (read_block_feed(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+                            for name in ("block_feed", "block_feed_next"))
+        feed = first.unionByName(following)
+        if before is not None:
+            feed = feed.where(F.col("inserted_timestamp") < F.lit(before).cast("timestamp"))
+        return cls(spark, data_dir, feed)
+
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

@@ -1,29 +1,41 @@
-"""Persisted Parquet tables merged in place, rewriting only the partitions a batch touches.
+"""Stored Parquet tables whose old version stays readable until the new one is complete.
 
-A merge computes the new content of the touched partitions (stored rows that survive
-plus batch rows), cuts its lineage with a reliable ``checkpoint()`` so the files being
-replaced are no longer read, and writes those partitions with dynamic partition
-overwrite.  Unpartitioned tables are rewritten whole.  Replaying the same batch gives
-the same table.
+Every write goes to a folder of its own and never touches existing files.  What belongs to a
+table is said by its newest version file, which lists the folders of each partition and is put
+in place last, in one step.  A write that stops half way therefore changes nothing, a merge may
+read the table it replaces, and only partitions that a merge touches are written again.
+Replaying the same batch gives the same table.
+
+Folders that no version needs any more are left for the owner of the store to remove;
+``unused_folders`` lists them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainlake.operators.merge import union_all
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def _partition(column: str, value) -> str:
+    """Folder name of a partition; values are dates or numbers."""
+    return f"{column}={NULL_PARTITION if value is None else value}"
+
+
 class TableStore:
-    """Tables below one root folder, one Parquet folder per table name."""
+    """Tables below one root folder, one folder per table name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -32,31 +44,82 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str) -> DataFrame | None:
-        """The stored table; None if there is none or it has no data file, that is no rows."""
+    # Files of any file system that Spark can write to ------------------------------
+    def _file(self, path: str):
+        """A path and its file system."""
+        file = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return file, file.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _names(self, path: str) -> list[str]:
+        folder, system = self._file(path)
+        return [status.getPath().getName() for status in system.listStatus(folder)] if system.exists(folder) else []
+
+    def _version(self, name: str) -> dict | None:
+        """The newest version: its number, schema, and the folders of each partition."""
+        numbers = [int(file[:-5]) for file in self._names(f"{self.path(name)}/versions") if file.endswith(".json")]
+        if not numbers:
+            return None
+        file, system = self._file(f"{self.path(name)}/versions/{max(numbers)}.json")
+        stream = system.open(file)
         try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {"number": max(numbers), **json.loads(text)}
+
+    def _put_version(self, name: str, number: int, version: dict) -> None:
+        target, system = self._file(f"{self.path(name)}/versions/{number}.json")
+        draft, _ = self._file(f"{self.path(name)}/versions/{number}.{uuid.uuid4().hex}")
+        stream = system.create(draft)
+        stream.write(bytearray(json.dumps(version).encode()))
+        stream.close()
+        if system.exists(target) or not system.rename(draft, target):
+            raise RuntimeError(f"table {name} was written by another job at the same time")
+
+    def _add(self, name: str, df: DataFrame, partition_col: str | None, replaced: set[str] | None) -> None:
+        """Write rows as a new folder, then the version in which it takes the place of the ``replaced`` partitions.
+
+        None replaces the whole table.
+        """
+        old = self._version(name) or {"number": 0, "folders": {}}
+        number = old["number"] + 1
+        folder = f"batch={number}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.partitionBy(partition_col) if partition_col else df.write
+        writer.parquet(f"{self.path(name)}/data/{folder}")
+        kept = {} if replaced is None else {part: f for part, f in old["folders"].items() if part not in replaced}
+        parts = [""]
+        if partition_col:
+            parts = [part for part in self._names(f"{self.path(name)}/data/{folder}") if "=" in part]
+        folders = kept | {part: [*kept.get(part, []), folder] for part in parts}
+        self._put_version(name, number, {"schema": df.schema.jsonValue(), "folders": folders})
+
+    # Tables ----------------------------------------------------------------------
+    def read(self, name: str) -> DataFrame | None:
+        """The stored table, or None if it was never written."""
+        version = self._version(name)
+        if version is None:
             return None
+        schema = StructType.fromJson(version["schema"])
+        base = f"{self.path(name)}/data"
+        paths = [f"{base}/{folder}/{part}" for part, folders in version["folders"].items() for folder in folders]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+
+    def unused_folders(self, name: str) -> list[str]:
+        """Data folders of which the newest version needs nothing."""
+        version = self._version(name) or {"folders": {}}
+        used = {folder for folders in version["folders"].values() for folder in folders}
+        base = f"{self.path(name)}/data"
+        return [f"{base}/{folder}" for folder in self._names(base) if folder not in used]
 
     def write(self, name: str, df: DataFrame, partition_col: str | None = None) -> None:
-        """Replace the whole table."""
-        writer = df.write.mode("overwrite")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(self.path(name))
+        """Replace the whole table; ``df`` may read it."""
+        self._add(name, df, partition_col, None)
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
-
-    def _overwrite_parts(self, name: str, staged: DataFrame, partition_col: str | None) -> None:
-        """Replace the partitions of ``staged``, which must not read this table any more."""
-        writer = staged.write.mode("overwrite")
-        if partition_col:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
-        writer.parquet(self.path(name))
+        """Add rows to an unpartitioned table; earlier rows stay as they are."""
+        self._add(name, df, None, set())
 
     def merge(
         self,
@@ -97,8 +160,9 @@ class TableStore:
                 return
             named = F.col(partition_col).isin([p for p in parts if p is not None])
             region = target.where(named | F.col(partition_col).isNull() if None in parts else named)
+            replaced = {_partition(partition_col, value) for value in parts}
         else:
-            region = target
+            region, replaced = target, None
         inside = region.where(in_scope)
         outside = region.where(~in_scope)
         survivors = inside.join(doomed, _match(inside, doomed, keys), "left_anti")
@@ -114,19 +178,8 @@ class TableStore:
                 *[F.coalesce(F.col(f"__old_{c}"), batch[c]).alias(c) if c in kept else batch[c]
                   for c in batch.columns]
             )
-        merged = union_all([survivors, outside, incoming]).checkpoint(eager=True)
-        if partition_col:
-            filled = {r[0] for r in merged.select(partition_col).distinct().collect()}
-            emptied = {r[0] for r in region.select(partition_col).distinct().collect()} - filled
-            if emptied:
-                # A partition without new rows would keep its old files: write the whole table.
-                touched = F.col(partition_col).isin([p for p in parts if p is not None])
-                if None in parts:
-                    touched = touched | F.col(partition_col).isNull()
-                rest = target.where(~F.coalesce(touched, F.lit(False)))
-                self.spark_overwrite_all(name, union_all([rest, merged]), partition_col)
-                return
-        self._overwrite_parts(name, merged, partition_col)
+        # Partitions left without rows go with the others that are replaced.
+        self._add(name, union_all([survivors, outside, incoming]), partition_col, replaced)
 
     def replace_range(self, name: str, batch: DataFrame, partition_col: str, lower) -> None:
         """Replace every stored row whose partition value is at or after ``lower`` by the batch."""
@@ -134,20 +187,6 @@ class TableStore:
         if target is None:
             self.write(name, batch, partition_col)
             return
-        region = target.where(F.col(partition_col) >= F.lit(lower))
-        survivors = region.limit(0)
-        merged = union_all([survivors, batch.select(*target.columns)])
-        parts = [r[0] for r in region.select(partition_col).distinct().collect()]
-        new_parts = {r[0] for r in batch.select(partition_col).distinct().collect()}
-        stale = [p for p in parts if p not in new_parts]
-        if stale:
-            # Partitions left without rows would keep their old files; rewrite them empty-free
-            # by rewriting the whole table instead.
-            rest = target.where(~(F.col(partition_col) >= F.lit(lower)))
-            self.spark_overwrite_all(name, union_all([rest, batch.select(*target.columns)]), partition_col)
-            return
-        self._overwrite_parts(name, merged.checkpoint(eager=True), partition_col)
-
-    def spark_overwrite_all(self, name: str, df: DataFrame, partition_col: str | None) -> None:
-        staged = df.checkpoint(eager=True)
-        self.write(name, staged, partition_col)
+        stored = target.where(F.col(partition_col) >= F.lit(lower)).select(partition_col)
+        values = stored.union(batch.select(partition_col)).distinct().collect()
+        self._add(name, batch.select(*target.columns), partition_col, {_partition(partition_col, row[0]) for row in values})

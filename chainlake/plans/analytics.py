@@ -493,3 +493,32 @@ FROM d GROUP BY 1
 
 # Check SQL (DuckDB): daily program deployments.
 DEPLOYMENTS_DAILY_SQL = _deployments_sql()
+
+
+def payer_retention_weekly(txs: DataFrame) -> DataFrame:
+    """How many fee payers of each week's newcomers pay again in later weeks; weeks start on Monday.
+
+    Each payer becomes one row with its set of weeks, so the payer with most transactions is
+    no hot key and no week is looked up again.
+    """
+    week = F.to_date(F.date_trunc("week", "block_timestamp"))
+    payers = txs.where(F.col("fee_payer").isNotNull() & F.col("block_timestamp").isNotNull())
+    weeks = payers.groupBy("fee_payer").agg(F.collect_set(week).alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("active_week"))
+    counted = active.groupBy("cohort_week", "active_week").agg(F.count("*").alias("payers"))
+    size = F.max(F.when(F.col("active_week") == F.col("cohort_week"), F.col("payers"))).over(Window.partitionBy("cohort_week"))
+    return counted.withColumn("cohort_size", size).withColumn("retention", F.col("payers") / F.col("cohort_size"))
+
+
+def solution_reward_share_daily(solutions: DataFrame) -> DataFrame:
+    """Each prover's share of a day's puzzle rewards against its share of the submitted targets."""
+    zero = F.lit(0)
+    daily = solutions.groupBy(_date(), "address").agg(
+        F.count("*").alias("solutions"),
+        F.coalesce(F.sum("reward"), zero).cast("decimal(38,12)").alias("reward"),
+        F.coalesce(F.sum("target"), zero).cast("decimal(38,0)").alias("target"),
+    )
+    day = Window.partitionBy("block_date")
+    share = lambda c: F.try_divide(F.col(c).cast("double"), F.nullif(F.sum(c).over(day).cast("double"), F.lit(0.0)))
+    shared = daily.withColumns({"reward_share": share("reward"), "target_share": share("target")})
+    return shared.withColumn("share_ratio", F.try_divide("reward_share", "target_share"))

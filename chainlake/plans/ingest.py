@@ -50,6 +50,41 @@ def _usable(doc):
     return probe.isNotNull() & probe.getField("error").isNull()
 
 
+def classified_lines(feed: DataFrame) -> DataFrame:
+    """All lines with ``reason``, why ingest can't use them (null if it can), and their height.
+
+    One parse splits the feed: a line is ``invalid_json``, has ``no_data_object``, or is a
+    ``failed_fetch``.  Failed fetches name their height outside the block.  Only unusable lines
+    keep their text.
+    """
+    doc = F.col("doc")
+    reason = (
+        F.when(doc.isNull(), "invalid_json")
+        .when(vget(doc, "$.data", "struct<error:variant>").isNull(), "no_data_object")
+        .when(~_usable(doc), "failed_fetch")
+    )
+    row = F.struct("data", F.try_parse_json("data").alias("doc"), "file_name", "partition_key", "inserted_timestamp")
+    # The generator keeps the parse from being repeated for each use of the document.
+    parsed = feed.select(F.inline(F.array(row)))
+    height = vget("doc", "$.data.header.metadata.height", "bigint")
+    return parsed.withColumn("reason", reason).select(
+        "reason",
+        F.when(F.col("reason").isNull(), height).otherwise(F.coalesce(vget("doc", "$.block_number", "bigint"), height))
+        .alias("block_number"),
+        F.when(F.col("reason").isNotNull(), F.col("data")).alias("line"),
+        "file_name", "partition_key", "inserted_timestamp",
+    )
+
+
+def quarantined(lines: DataFrame) -> DataFrame:
+    """Unusable lines of ``classified_lines``, and whether a usable line has their height after all."""
+    landed = lines.where("reason IS NULL AND block_number IS NOT NULL").select("block_number", F.lit(True).alias("landed")).distinct()
+    recovered = F.when(F.col("block_number").isNotNull(), F.coalesce("landed", F.lit(False)))
+    return lines.where("reason IS NOT NULL").join(landed, "block_number", "left").select(
+        "reason", "block_number", recovered.alias("recovered"), "line", "file_name", "partition_key", "inserted_timestamp"
+    )
+
+
 def ingest_raw_blocks(feed: DataFrame) -> DataFrame:
     """Every usable landed line with its block as JSON text; repeated lines stay repeated."""
     return parse_feed(feed).select(

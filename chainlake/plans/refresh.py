@@ -128,6 +128,21 @@ def new_lines(feed: DataFrame, store: TableStore, as_of=None,
     return rows
 
 
+def lines_at(stored: DataFrame, heights: DataFrame) -> DataFrame:
+    """Stored lines of the given heights, reading no text of other dates.
+
+    Dates and bounds of the heights come from a scan without the text column; they then prune
+    the scan that reads it.
+    """
+    found = stored.select("block_id", DATE).join(heights, "block_id", "left_semi").agg(
+        F.collect_set(DATE).alias("dates"), F.count_if(F.col(DATE).isNull()).alias("undated"),
+        F.min("block_id").alias("lo"), F.max("block_id").alias("hi"),
+    ).first()
+    dated = F.col(DATE).isin(found["dates"])
+    near = (dated | F.col(DATE).isNull()) if found["undated"] else dated
+    return stored.where(near & F.col("block_id").between(found["lo"], found["hi"])).join(heights, "block_id", "left_semi")
+
+
 def fold_lines(spark: SparkSession, store: TableStore, lines: DataFrame) -> tuple[DataFrame, list, Callable[[], None]] | None:
     """Find the newest arrival of each block among new and stored lines.
 
@@ -144,9 +159,10 @@ def fold_lines(spark: SparkSession, store: TableStore, lines: DataFrame) -> tupl
     cand = B.block_header(cand).select(
         "network_id", "block_id", "line", "file_name", "inserted_timestamp",
         F.to_date("block_timestamp").alias(DATE),
-    )
+    ).checkpoint(eager=True)
     stored = store.read(KEPT)
     if stored is not None:
+        stored = lines_at(stored, cand.select("block_id").distinct())
         old = stored.select(
             F.col("network_id").alias("__n"), F.col("block_id").alias("__b"),
             F.struct("inserted_timestamp", "file_name", "line").alias("__old"),
@@ -295,7 +311,7 @@ def refresh_registry(spark: SparkSession, store: TableStore, genesis_source: str
             first = old.groupBy(f"{name}_id").agg(F.min("inserted_timestamp").alias("__first"))
             new = new.join(first, f"{name}_id", "left").withColumn(
                 "inserted_timestamp", F.coalesce("__first", "inserted_timestamp")).drop("__first")
-        store.spark_overwrite_all(name, new, None)
+        store.write(name, new)
 
     _each(write, out.items())
 
@@ -317,7 +333,7 @@ def refresh_hourly(store: TableStore, prices: DataFrame, as_of, block_lo, tx_lo,
     txs = store.read("fact_transactions")
     if blocks is None or txs is None:
         return
-    since = F.col("block_timestamp") >= F.lit(day)
+    since = (F.col(DATE) >= F.lit(day.date())) & (F.col("block_timestamp") >= F.lit(day))
     hourly = H.core_metrics_hourly(
         H.block_metrics_hourly(blocks.where(since), as_of),
         H.tx_metrics_hourly(txs.where(since), as_of),

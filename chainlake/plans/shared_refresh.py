@@ -32,7 +32,7 @@ def _recompute(store: TableStore, name: str, df) -> None:
     target = store.read(name)
     if target is not None and target.exceptAll(df).isEmpty() and df.exceptAll(target).isEmpty():
         return
-    store.spark_overwrite_all(name, df, None)
+    store.write(name, df)
 
 
 def refresh_shared(lake, store: TableStore) -> None:

@@ -39,11 +39,11 @@ def read_block_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Session setting: number of partitions to spread the raw lines over before parsing.
-PARSE_PARTITIONS = "chainlake.parse.partitions"
+PARSE_PARTITIONS = "spark.chainlake.parse.partitions"
 
 
 def spread(feed: DataFrame, spark: SparkSession) -> DataFrame:
-    """Lines dealt over as many partitions as the session setting ``chainlake.parse.partitions`` names.
+    """Lines dealt over as many partitions as the session setting ``spark.chainlake.parse.partitions`` names.
 
     Parsing a block line is the costliest step of every job, and a feed landed as a few
     large files scans as a few partitions.  Without the setting the scan stays as it is.
@@ -52,18 +52,13 @@ def spread(feed: DataFrame, spark: SparkSession) -> DataFrame:
     return feed.repartition(int(partitions)) if partitions else feed
 
 
-def read_feed_files(spark: SparkSession, root: str, modified_after: str | None = None) -> DataFrame:
-    """Raw JSON-lines feed files under ``root``: one row per line, without schema inference.
+def _feed_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Text lines of files under ``root`` as feed lines.
 
     ``file_name`` is the path from the feed root's own folder down (``feed/blocks/...`` for
     a root named ``feed``), so the request partition is its 4th segment; ``inserted_timestamp``
-    is the file's modification (registration) time.  ``modified_after`` skips older files at
-    listing time.
+    is the file's modification (registration) time.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after)
-    lines = reader.text(root)
     parent = root.rstrip("/").rsplit("/", 1)[0] + "/"
     file_name = F.regexp_replace(
         F.col("_metadata.file_path"), r"^.*?" + _escape(parent.split("://")[-1]), ""
@@ -76,6 +71,25 @@ def read_feed_files(spark: SparkSession, root: str, modified_after: str | None =
     )
 
 
+def read_feed_files(spark: SparkSession, root: str, modified_after: str | None = None) -> DataFrame:
+    """Raw JSON-lines feed files under ``root``: one row per line, without schema inference.
+
+    ``modified_after`` skips older files at listing time.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if modified_after:
+        reader = reader.option("modifiedAfter", modified_after)
+    return _feed_lines(reader.text(root), root)
+
+
+def stream_feed_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same lines as a stream: files that land later arrive in later micro-batches."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _feed_lines(reader.text(root), root)
+
+
 def _escape(text: str) -> str:
     out = []
     for ch in text:

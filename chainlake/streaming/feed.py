@@ -18,7 +18,7 @@ from chainlake.operators.store import TableStore
 from chainlake.plans import ingest as G
 from chainlake.plans import metrics as H
 from chainlake.plans import refresh as R
-from chainlake.sources.feed import FEED_SCHEMA
+from chainlake.sources.feed import FEED_SCHEMA, stream_feed_files
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
@@ -121,3 +121,22 @@ def run_tx_metrics_stream(spark: SparkSession, landing_dir: str, store_root: str
     _run(read_feed_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger),
          checkpoint_dir, handle, "tx_metrics_hourly")
     return store
+
+
+def run_raw_file_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume all text files landed so far into a table of usable blocks, then stop; returns the table.
+
+    The checkpoint records every file taken, and the table's own log every micro-batch
+    written.  A batch that stops half way is written again under its number, and readers skip
+    files that no log entry names, so restarts lose and add no line.
+    """
+    lines = G.ingest_raw_blocks(stream_feed_files(spark, landing_dir, max_files_per_trigger))
+    query = (
+        lines.writeStream.queryName("raw_files").format("parquet")
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start(table_dir)
+    )
+    query.awaitTermination()
+    return spark.read.schema(lines.schema).parquet(table_dir)

@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from chainlake.functions.chain import scale_down
@@ -38,12 +37,60 @@ def test_rows_without_a_date_survive_a_merge_into_their_partition(store):
     assert merged(store, [(3, "C", None)]) == [(1, "a", ONE), (2, "b", TWO), (3, "C", None), (4, "d", None)]
 
 
-def test_a_damaged_table_is_no_missing_table(store, tmp_path):
+def rows_of(store):
+    return sorted((r.key, r.value, r.day) for r in store.read("t").collect())
+
+
+@pytest.mark.parametrize("write", ["merge", "write", "replace_range", "append"])
+def test_a_write_that_stops_half_way_changes_nothing(store, write):
+    before = rows_of(store)
+    fails = F.when(F.col("key") == 9, F.raise_error(F.lit("stopped"))).otherwise(F.col("value"))
+    good = store.spark.createDataFrame([(1, "A", TWO), (9, "z", TWO), (5, "e", ONE)], SCHEMA).repartition(3, "key")
+    arguments = {"merge": (["key"], "day"), "write": ("day",), "replace_range": ("day", ONE), "append": ()}[write]
+    with pytest.raises(Exception, match="stopped"):
+        getattr(store, write)("t", good.withColumn("value", fails), *arguments)
+    assert rows_of(store) == before
+    assert len(store.unused_folders("t")) == 1
+    assert merged(store, [(1, "A", TWO)]) == [(1, "A", TWO), *before[1:]]
+
+
+def test_a_merge_writes_only_the_partitions_it_touches(store):
+    files = lambda: {file for file in store.read("t").inputFiles() if "day=2024-09-04" not in file}
+    old = files()
+    merged(store, [(1, "A", ONE), (5, "e", ONE)])
+    assert files() == old and old
+
+
+def test_a_table_may_be_replaced_by_what_is_read_from_it(store):
+    store.write("t", store.read("t").where("key < 3"), "day")
+    assert rows_of(store) == [(1, "a", ONE), (2, "b", TWO)]
+    store.write("t", store.read("t").where("key > 3"), "day")
+    assert rows_of(store) == [] and store.read("t").columns == ["key", "value", "day"]
     assert store.read("missing") is None
-    (tmp_path / "damaged").mkdir()
-    (tmp_path / "damaged" / "part-0.parquet").write_text("no such format")
-    with pytest.raises(Py4JJavaError):
-        store.read("damaged")
+
+
+def test_replaced_dates_without_new_rows_go(store):
+    store.replace_range("t", store.spark.createDataFrame([(7, "g", TWO)], SCHEMA), "day", ONE)
+    assert rows_of(store) == [(3, "c", None), (4, "d", None), (7, "g", TWO)]
+
+
+def test_appended_rows_leave_earlier_ones_alone(spark, tmp_path):
+    history = TableStore(spark, str(tmp_path))
+    for key in (1, 2, 3):
+        history.append("h", spark.createDataFrame([(key, "x", ONE)], SCHEMA))
+    assert sorted(r.key for r in history.read("h").collect()) == [1, 2, 3]
+
+
+def test_a_refresh_reads_text_of_touched_dates_only(spark, tmp_path):
+    lines = TableStore(spark, str(tmp_path))
+    rows = [(0, i, f"text {i}", dt.date(2024, 9, 1 + i // 10)) for i in range(100)]
+    lines.write("kept", spark.createDataFrame(rows, "network_id long, block_id long, line string, block_date date"), "block_date")
+    heights = spark.createDataFrame([(11,), (13,), (42,), (900,)], "block_id long")
+    found = R.lines_at(lines.read("kept"), heights)
+    assert sorted(r.block_id for r in found.collect()) == [11, 13, 42]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [block_date" in plan and "GreaterThanOrEqual(block_id,11)" in plan
+    assert R.lines_at(lines.read("kept"), heights.where("block_id = 900")).count() == 0
 
 
 @pytest.mark.parametrize("step", ["refresh_block_tables", "refresh_fact_transactions", "refresh_registry"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``stored``, but as a Parquet table: smaller, and later steps read only the columns they need."""
+    path = f"{shared_dir(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _state(edges: DataFrame) -> Row:
     return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
 

@@ -353,5 +353,7 @@ def digest_turns(turns: DataFrame) -> DataFrame:
         if now:
             yield row(schema)
 
-    ordered = turns.select("conv_id", "place", "role", "text").repartition("conv_id")
+    # By the hash: rows that already seem dealt by conv_id would not be dealt again, and adaptive
+    # execution may have split those partitions.
+    ordered = turns.select("conv_id", "place", "role", "text").repartition(F.hash("conv_id"))
     return ordered.sortWithinPartitions("conv_id", "place").mapInArrow(run, f"conv_id {kind}, sha256 string")

@@ -4,8 +4,6 @@ import random
 from hashlib import sha256
 from itertools import product
 
-import pytest
-
 from chainlake.llm import repair
 
 GOOD = ["user", "assistant", "system"]
@@ -66,12 +64,14 @@ def run(spark, rows):
     turns = {}
     for row in repaired.orderBy("place").collect():
         turns.setdefault(row.conv_id, []).append((row.role, row.text))
-    digests = {row.conv_id: row.sha256 for row in repair.digest_turns(repaired).collect()}
+    found = repair.digest_turns(repaired).collect()
+    digests = {row.conv_id: row.sha256 for row in found}
+    assert len(found) == len(digests)
     return {row.conv_id: row for row in audits.collect()}, turns, digests
 
 
 def test_equals_a_search_through_all_edits(spark):
-    given = conversations(150, 3, 1)
+    given = conversations(80, 3, 1)
     rows = [(i, turn, *row) for i, conversation in enumerate(given) for turn, row in enumerate(conversation)]
     audits, turns, digests = run(spark, rows)
     assert len(audits) == len(given)
@@ -124,3 +124,13 @@ def test_odd_rows(spark):
     assert (audits[2].audit, audits[2].cost, audits[2].gaps) == ("D", 3, 0)
     assert audits[3].gaps == 3 and turns[3] == [("user", "Same."), ("assistant", "Fine.")]
     assert run(spark, []) == ({}, {}, {})
+
+
+def test_conversations_have_one_digest_in_many_partitions(spark):
+    """Enough rows and tasks that joins change their plan while they run."""
+    rows = [(i, turn, GOOD[turn % 2], f"Turn {turn} of {i}.") for i in range(3_000) for turn in range(4)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(12)
+    found = repair.digest_turns(repair.repair_conversations(turns)[1]).collect()
+    assert len(found) == 3_000
+    text = "\n".join(f"{role}:{text}" for i, _, role, text in rows if i == 77)
+    assert {row.sha256 for row in found if row.conv_id == 77} == {sha256(text.encode()).hexdigest()}

@@ -28,6 +28,7 @@ from chainlake.plans import ingest as G
 from chainlake.plans import metrics as H
 from chainlake.plans import prices as P
 from chainlake.plans import programs as R
+from chainlake.plans import tracing as C
 from chainlake.plans import transactions as X
 from chainlake.session import shared_dir
 
@@ -668,6 +669,51 @@ def hash_link_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.hash_link_breaks(Lake.with_next(spark, data_dir).blocks)
 
 
+def block_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change log of blocks that landed again with other content."""
+    return B.block_revisions(Lake.with_next(spark, data_dir).parsed)
+
+
+def program_upgrade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rate of each program edition while in force, to see whether an upgrade broke its callers."""
+    lake = Lake.with_next(spark, data_dir)
+    return R.program_upgrade_impact(lake.deployments, lake.transitions)
+
+
+def swap_candles_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly price candles per token pair, for tokens that no price feed covers."""
+    lake = _lake(spark, data_dir)
+    return D.swap_candles_hourly(lake.fact_swaps, lake.transactions)
+
+
+def exchange_fund_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that money leaving exchanges can have reached, over any number of transfers."""
+    shared_dir(spark)
+    lake = Lake.with_next(spark, data_dir)
+    return C.exchange_fund_trace(lake.fact_transfers, lake.labels)
+
+
+def address_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile for each address across all chain tables."""
+    lake = Lake.with_next(spark, data_dir)
+    return C.address_profiles(lake.fact_transactions, lake.fact_transfers, lake.solutions, lake.round_batches, lake.labels)
+
+
+def rebuild_chain_tables(spark: SparkSession, data_dir: str, loaded_before: str = "2024-10-16 06:00:00",
+                         as_of: str = "2024-10-20 00:00:00", store_dir: str | None = None) -> DataFrame:
+    """Rebuild all stored chain tables from the whole feed and report how many rows changed in each.
+
+    Without tables below ``store_dir``, they are first loaded from the lines registered before ``loaded_before``.
+    """
+    from chainlake.plans import rebuild, refresh
+
+    store = _store(spark, "rebuild_chain_tables", store_dir)
+    lake = Lake.with_next(spark, data_dir)
+    if store.read(refresh.KEPT) is None:
+        refresh.run_once(spark, store, Lake.with_next(spark, data_dir, before=loaded_before).feed, lake.ez_prices, as_of)
+    return rebuild.rebuild_chain_tables(spark, store, lake.feed, lake.ez_prices, as_of)
+
+
 def write_clustered_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transfer ledger partitioned by date and sorted by tx id, then read it back."""
     from chainlake.plans import layout as L
@@ -685,7 +731,8 @@ def check_suite(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
     lake = _lake(spark, data_dir)
     store = _store(spark, "check_suite")
-    return Q.check_suite(spark, S.full_checks(lake, as_of or lake.as_of), store.path("failures"))
+    now = as_of or lake.as_of
+    return Q.check_suite(spark, *S.full_checks(lake, now), now, store.path("failures"))
 
 
 def daily_recent_tests(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -694,4 +741,5 @@ def daily_recent_tests(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
 
     lake = _lake(spark, data_dir)
     store = _store(spark, "daily_recent_tests")
-    return Q.check_suite(spark, S.recent_checks(lake, as_of or lake.as_of), store.path("failures"))
+    now = as_of or lake.as_of
+    return Q.check_suite(spark, *S.recent_checks(lake, now), now, store.path("failures"))

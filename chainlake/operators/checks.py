@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _cond(where: str | Column | None) -> Column:
@@ -103,65 +103,90 @@ def tx_gaps(blocks: DataFrame, child: DataFrame, include_missing: bool = False)
     return joined.where(differs).select("block_id", "tx_count", "model_tx_count")
 
 
-@dataclass
+@dataclass(frozen=True)
+class TableChecks:
+    """Declared checks of the rows of one table.
+
+    ``required`` columns must never be null.  ``rules`` gives further checks by name, each as
+    the condition of a violating row.  Each of ``keys`` must identify a row.  The newest
+    ``time`` may be at most ``max_age`` seconds old.  ``columns`` are kept for checks across
+    tables and to tell failing rows apart.  Checks named in ``warnings`` warn instead of failing.
+    """
+
+    table: str
+    rows: DataFrame
+    required: tuple[str, ...] = ()
+    rules: dict[str, Column] = field(default_factory=dict)
+    keys: tuple[tuple[str, ...], ...] = ()
+    time: str | None = None
+    max_age: int | None = None
+    columns: tuple[str, ...] = ()
+    warnings: tuple[str, ...] = ()
+
+    def conditions(self) -> dict[str, Column]:
+        """Condition of a violating row by check name."""
+        return {f"{column}_not_null": F.col(column).isNull() for column in self.required} | self.rules
+
+
+@dataclass(frozen=True)
 class Check:
-    """One declared check: a name, a function returning violating rows, and its severity.
+    """A check across tables: a function from the checked tables by name to violating rows.
 
-    ``warn_if`` / ``error_if`` are row-count thresholds: the check fails when the number
-    of violating rows exceeds ``error_if`` and warns when it exceeds ``warn_if``.
+    It fails when more than ``tolerated`` rows violate it, and warns instead if ``warning``.
     """
 
     name: str
     table: str
-    run: object
-    severity: str = "error"
-    warn_if: int = 0
-    error_if: int = 0
-    meta: dict = field(default_factory=dict)
-
-
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("check_name", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("severity", T.StringType()),
-        T.StructField("failures", T.LongType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-
-
-def check_suite(spark: SparkSession, checks: list[Check], store_failures: str | None = None) -> DataFrame:
-    """Run every check and report pass / warn / fail per check, plus a totals row.
-
-    Violating rows of failed and warned checks are written below ``store_failures``
-    (one Parquet folder per check) when a path is given.  Each check is one Spark job
-    that counts its violations; no violating rows pass through the driver.
+    run: Callable[[dict[str, DataFrame]], DataFrame]
+    tolerated: int = 0
+    warning: bool = False
+
+
+RESULT_SCHEMA = "check_name string, table_name string, severity string, failures bigint, status string"
+
+
+def _check_table(checks: TableChecks, as_of) -> tuple[DataFrame, list[tuple[str, int, DataFrame]]]:
+    """Compute a table once, and count the violations of each of its checks.
+
+    Only columns that a check needs are kept, with a flag for each row check; all flags are
+    then counted in one aggregation.
     """
-    rows = []
-    for chk in checks:
-        bad = chk.run()
-        n = bad.count()
-        if chk.severity == "error" and n > chk.error_if:
-            status = "fail"
-        elif n > chk.warn_if:
-            status = "warn"
-        else:
-            status = "pass"
-        if store_failures and status != "pass":
-            bad.write.mode("overwrite").parquet(f"{store_failures}/{chk.name}")
-        rows.append((chk.name, chk.table, chk.severity, n, status))
-    result = spark.createDataFrame(rows, RESULT_SCHEMA)
-    totals = result.agg(
-        F.lit("TOTAL").alias("check_name"),
-        F.lit(None).cast("string").alias("table_name"),
-        F.lit(None).cast("string").alias("severity"),
-        F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures"),
-        F.concat_ws(
-            " ",
-            F.concat(F.lit("pass="), F.count_if(F.col("status") == "pass").cast("string")),
-            F.concat(F.lit("warn="), F.count_if(F.col("status") == "warn").cast("string")),
-            F.concat(F.lit("fail="), F.count_if(F.col("status") == "fail").cast("string")),
-        ).alias("status"),
-    )
-    return result.unionByName(totals)
+    conditions = {name: F.coalesce(condition, F.lit(False)) for name, condition in checks.conditions().items()}
+    shown = dict.fromkeys([*checks.columns, *(c for key in checks.keys for c in key), *([checks.time] if checks.time else [])])
+    flags = F.struct(F.lit(True).alias("row"), *(condition.alias(name) for name, condition in conditions.items()))
+    rows = checks.rows.select(*shown, flags.alias("__fails")).checkpoint()
+    counts = rows.agg(F.count("*").alias("row"), *(F.count_if(F.col(f"__fails.{name}")).alias(name) for name in conditions)).first()
+    plain = rows.drop("__fails")
+    found = [(name, counts[name], rows.where(F.col(f"__fails.{name}")).drop("__fails")) for name in conditions]
+    others = [(f"{'_'.join(key)}_unique", check_unique(plain, list(key))) for key in checks.keys]
+    if checks.max_age is not None:
+        others.append(("fresh", check_freshness(plain, checks.time, checks.max_age, as_of)))
+    return plain, found + [(name, bad.count(), bad) for name, bad in others]
+
+
+def check_suite(spark: SparkSession, tables: list[TableChecks], across: list[Check], as_of,
+                store_failures: str | None = None) -> DataFrame:
+    """Run all checks and report pass, warn or fail for each, plus a totals row.
+
+    Every table is computed once, however many checks it has; checks across tables read the
+    columns kept of it.  Violating rows go to one folder for each check below
+    ``store_failures``.  Only counts reach the caller.
+    """
+    rows, kept = [], {}
+
+    def report(name: str, table: str, n: int, bad: DataFrame, tolerated: int, warning: bool) -> None:
+        status = "pass" if n <= tolerated else "warn" if warning else "fail"
+        if store_failures and n:
+            bad.write.parquet(f"{store_failures}/{table}/{name}")
+        rows.append((f"{table}_{name}", table, "warn" if warning else "error", n, status))
+
+    for checks in tables:
+        kept[checks.table], found = _check_table(checks, as_of)
+        for name, n, bad in found:
+            report(name, checks.table, n, bad, 0, name in checks.warnings)
+    for check in across:
+        bad = check.run(kept)
+        report(check.name, check.table, bad.count(), bad, check.tolerated, check.warning)
+    statuses = [row[-1] for row in rows]
+    totals = " ".join(f"{status}={statuses.count(status)}" for status in ("pass", "warn", "fail"))
+    return spark.createDataFrame([*rows, ("TOTAL", None, None, sum(row[3] for row in rows), totals)], RESULT_SCHEMA)

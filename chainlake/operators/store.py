@@ -6,6 +6,9 @@ in place last, in one step.  A write that stops half way therefore changes nothi
 read the table it replaces, and only partitions that a merge touches are written again.
 Replaying the same batch gives the same table.
 
+Several tables can be replaced together: versions written to a draft count only once its
+release file exists, which is put in place after all of them, in one step.
+
 Folders that no version needs any more are left for the owner of the store to remove;
 ``unused_folders`` lists them.
 """
@@ -34,12 +37,29 @@ def _partition(column: str, value) -> str:
     return f"{column}={NULL_PARTITION if value is None else value}"
 
 
+RELEASES = "_releases"
+
+
 class TableStore:
     """Tables below one root folder, one folder per table name."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, release: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.release = release
+        self.drafted: dict[str, int] = {}
+
+    def draft(self) -> TableStore:
+        """An empty store in the same place.  Its tables replace the ones here when it is published."""
+        return TableStore(self.spark, self.root, uuid.uuid4().hex)
+
+    def publish(self) -> None:
+        """Put all tables of a draft in the place of the old ones at once."""
+        for name, number in self.drafted.items():
+            if max(self._numbers(name)) != number:
+                raise RuntimeError(f"table {name} was written by another job at the same time")
+        file, system = self._file(f"{self.root}/{RELEASES}/{self.release}")
+        system.create(file, False).close()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -54,18 +74,23 @@ class TableStore:
         folder, system = self._file(path)
         return [status.getPath().getName() for status in system.listStatus(folder)] if system.exists(folder) else []
 
+    def _numbers(self, name: str) -> list[int]:
+        """Numbers of all versions, those of unpublished drafts included."""
+        return [int(file[:-5]) for file in self._names(f"{self.path(name)}/versions") if file.endswith(".json")]
+
     def _version(self, name: str) -> dict | None:
-        """The newest version: its number, schema, and the folders of each partition."""
-        numbers = [int(file[:-5]) for file in self._names(f"{self.path(name)}/versions") if file.endswith(".json")]
-        if not numbers:
-            return None
-        file, system = self._file(f"{self.path(name)}/versions/{max(numbers)}.json")
-        stream = system.open(file)
-        try:
-            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return {"number": max(numbers), **json.loads(text)}
+        """The newest version that counts here: its schema and the folders of each partition."""
+        released = {self.release} if self.release else {None, *self._names(f"{self.root}/{RELEASES}")}
+        for number in sorted(self._numbers(name), reverse=True):
+            file, system = self._file(f"{self.path(name)}/versions/{number}.json")
+            stream = system.open(file)
+            try:
+                version = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+            if version.get("release") in released:
+                return version
+        return None
 
     def _put_version(self, name: str, number: int, version: dict) -> None:
         target, system = self._file(f"{self.path(name)}/versions/{number}.json")
@@ -81,8 +106,8 @@ class TableStore:
 
         None replaces the whole table.
         """
-        old = self._version(name) or {"number": 0, "folders": {}}
-        number = old["number"] + 1
+        number = max(self._numbers(name), default=0) + 1
+        old = self._version(name) or {"folders": {}}
         folder = f"batch={number}-{uuid.uuid4().hex[:8]}"
         writer = df.write.partitionBy(partition_col) if partition_col else df.write
         writer.parquet(f"{self.path(name)}/data/{folder}")
@@ -91,7 +116,8 @@ class TableStore:
         if partition_col:
             parts = [part for part in self._names(f"{self.path(name)}/data/{folder}") if "=" in part]
         folders = kept | {part: [*kept.get(part, []), folder] for part in parts}
-        self._put_version(name, number, {"schema": df.schema.jsonValue(), "folders": folders})
+        self._put_version(name, number, {"schema": df.schema.jsonValue(), "folders": folders, "release": self.release})
+        self.drafted[name] = number
 
     # Tables ----------------------------------------------------------------------
     def read(self, name: str) -> DataFrame | None:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake import config
-from chainlake.functions.chain import scale_down, vget
+from chainlake.functions.chain import json_text, scale_down, vget
 from chainlake.operators.dedup import latest_per_key
 
 BLOCK_COLUMNS = [
@@ -54,6 +54,40 @@ def kept_blocks(parsed: DataFrame) -> DataFrame:
     return block_header(latest.drop("line"))
 
 
+def block_revisions(parsed: DataFrame) -> DataFrame:
+    """Arrivals of blocks whose content differs from the arrival before, and what changed.
+
+    Contents compare by a digest of their JSON with sorted keys.  A first pass finds the few
+    blocks with more than one content from digests alone; only their lines are then sorted.
+    """
+    key = ["network_id", "block_id"]
+    arrivals = block_rows(parsed).withColumn("content", F.sha2(json_text(F.col("block")), 256))
+    revised = arrivals.groupBy(*(F.col(c).alias(f"__{c}") for c in key)).agg(
+        F.min("content").alias("__least"), F.max("content").alias("__most")).where("__least <> __most")
+    same = F.col("network_id").eqNullSafe(F.col("__network_id")) & (F.col("block_id") == F.col("__block_id"))
+    transactions = vget("block", "$.transactions", "array<variant>")
+    ids = F.array_distinct(F.array_compact(F.transform(transactions, lambda t: vget(t, "$.transaction.id", "string"))))
+    state = F.struct(
+        "content", vget("block", "$.block_hash", "string").alias("hash"), F.coalesce(ids, F.array().cast("array<string>")).alias("ids"))
+    order = Window.partitionBy(*key).orderBy("inserted_timestamp", "file_name", "line")
+    changes = (
+        arrivals.join(revised, same, "left_semi")
+        .withColumn("now", state)
+        .withColumns({"before": F.lag("now").over(order), "place": F.row_number().over(order)})
+        .where(F.col("before.content") != F.col("now.content"))
+    )
+    only = lambda one, other: F.size(F.array_except(f"{one}.ids", f"{other}.ids")).cast("bigint")
+    return changes.select(
+        *key,
+        F.row_number().over(Window.partitionBy(*key).orderBy("place")).alias("revision"),
+        F.col("inserted_timestamp").alias("revised_at"),
+        "file_name",
+        (~F.col("before.hash").eqNullSafe(F.col("now.hash"))).alias("hash_changed"),
+        only("now", "before").alias("transactions_added"),
+        only("before", "now").alias("transactions_removed"),
+    )
+
+
 def block_header(rows: DataFrame) -> DataFrame:
     """Decode header fields of chosen block rows; extra columns (``line``) pass through."""
     meta = "$.header.metadata"

@@ -99,6 +99,38 @@ def fact_swaps(swaps: DataFrame, platform: str = config.EXCHANGE_PLATFORM) -> Da
     return best.select(*SWAP_COLUMNS, "platform")
 
 
+def swap_candles_hourly(swaps: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Hourly price candles per token pair; both directions of a pair form one series.
+
+    The price is in quote tokens for one base token, the one with the smaller id.  Swaps
+    follow each other by block, place of their transaction in it, transaction id and swapper.
+    """
+    usable = F.col("succeeded") & (F.col("from_id") != F.col("to_id")) & (F.col("from_amount") > 0) & (F.col("to_amount") > 0)
+    swaps = swaps.where(usable)
+    keys = swaps.select("block_id", "tx_id").distinct()
+    places = transactions.select("block_id", "tx_id", "index").join(keys, ["block_id", "tx_id"], "left_semi")
+    places = places.groupBy("block_id", "tx_id").agg(F.min("index").alias("place"))
+    forward = F.col("from_id") < F.col("to_id")
+    side = lambda first, second: F.when(forward, F.col(first)).otherwise(F.col(second))
+    priced = swaps.join(places, ["block_id", "tx_id"], "left").select(
+        F.date_trunc("hour", "block_timestamp").alias("hour"),
+        side("from_id", "to_id").alias("base_id"),
+        side("to_id", "from_id").alias("quote_id"),
+        side("from_amount", "to_amount").alias("base"),
+        side("to_amount", "from_amount").alias("quote"),
+        F.struct("block_id", "place", "tx_id", F.col("swapper").isNull(), "swapper").alias("order"),
+    ).withColumn("price", F.col("quote") / F.col("base"))
+    return priced.groupBy("hour", "base_id", "quote_id").agg(
+        F.min_by("price", "order").alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", "order").alias("close"),
+        F.sum("base").alias("base_volume"),
+        F.sum("quote").alias("quote_volume"),
+        F.count("*").alias("swaps"),
+    )
+
+
 def liquidity_actions(trf: DataFrame, tokens: DataFrame) -> DataFrame:
     """Liquidity adds and removes paired with their reports, one row per transaction.
 

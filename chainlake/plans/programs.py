@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.operators.dedup import latest_per_key
@@ -62,3 +62,30 @@ def program_first_calls(programs: DataFrame, calls: DataFrame) -> DataFrame:
         F.col("first.block_timestamp").alias("first_call_at"), "last_call_at",
         F.col("first.tx_id").alias("first_call_tx_id"),
     )
+
+
+def program_upgrade_impact(deployments: DataFrame, calls: DataFrame) -> DataFrame:
+    """Calls and failure rate of each program edition while it was in force, and the change from the edition before.
+
+    Calls are totalled per program and block first, so a program with most of the calls brings
+    at most one row for each block to the join.
+    """
+    order = Window.partitionBy("program_id").orderBy("deployed_block", F.col("edition").asc_nulls_first())
+    editions = (
+        deployments.where(F.col("program_id").isNotNull())
+        .groupBy("program_id", "edition")
+        .agg(F.min("deployment_block_id").alias("deployed_block"))
+        .withColumn("replaced_block", F.lead("deployed_block").over(order))
+    )
+    blocks = calls.groupBy(F.col("program_id").alias("called"), "block_id").agg(
+        F.count("*").alias("calls"), F.count_if(~F.col("succeeded")).alias("failed_calls"))
+    in_force = (F.col("block_id") > F.col("deployed_block")) & (
+        F.col("replaced_block").isNull() | (F.col("block_id") <= F.col("replaced_block")))
+    rate = F.try_divide("failed_calls", "calls")
+    return (
+        editions.join(blocks, (F.col("program_id") == F.col("called")) & in_force, "left")
+        .groupBy("program_id", "edition", "deployed_block", "replaced_block")
+        .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("calls", "failed_calls")))
+        .withColumn("failure_rate", rate)
+        .withColumn("rate_change", F.col("failure_rate") - F.lag("failure_rate").over(order))
+    )

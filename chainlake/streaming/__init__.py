@@ -5,6 +5,7 @@ from chainlake.streaming.feed import (
     run_landed_heights_stream,
     run_block_stream,
     run_raw_file_stream,
+    run_transfer_alert_stream,
     run_tx_metrics_stream,
 )
 
@@ -13,5 +14,6 @@ __all__ = [
     "run_block_stream",
     "run_landed_heights_stream",
     "run_raw_file_stream",
+    "run_transfer_alert_stream",
     "run_tx_metrics_stream",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.operators.store import TableStore
+from chainlake.plans import alerts as A
 from chainlake.plans import ingest as G
 from chainlake.plans import metrics as H
 from chainlake.plans import refresh as R
@@ -140,3 +141,20 @@ def run_raw_file_stream(spark: SparkSession, landing_dir: str, table_dir: str, c
     )
     query.awaitTermination()
     return spark.read.schema(lines.schema).parquet(table_dir)
+
+
+def run_transfer_alert_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint_dir: str, labels: DataFrame,
+                              min_amount: int = 100, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume all available feed files, add their large transfers to the stored table, and return all alerts.
+
+    Batches are only ever added.  One that is repeated after a stop adds the same transfers
+    again, which are one alert when read.
+    """
+    store = TableStore(spark, store_root)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        store.append("large_transfers", A.large_transfers(G.parse_feed(batch), min_amount))
+
+    _run(read_feed_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger),
+         checkpoint_dir, handle, "transfer_alerts")
+    return A.named_alerts(store.read("large_transfers"), labels)

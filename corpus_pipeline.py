@@ -21,15 +21,26 @@ from chainlake.llm.text import WORD, documents
 from chainlake.session import shared_dir
 
 
+def _packed(docs: DataFrame, *read: str) -> DataFrame:
+    """The columns that an operator reads, with all others in one struct, where no name can clash with its own."""
+    return docs.select(*read, F.struct(*(c for c in docs.columns if c not in read)).alias("others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame, *read: str) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return packed.select(*(F.col(c) if c in read else F.col("others")[c].alias(c) for c in docs.columns))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality(docs).filter("quality.kept").select(*docs.columns)
+    return _unpacked(quality(_packed(docs, "text")).filter("quality.kept"), docs, "text")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines like an earlier one; a document left without any text goes."""
-    kept = remove_similar_lines(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    read = ("doc_id", "text", "n_chars")
+    kept = remove_similar_lines(_packed(docs, *read)).filter((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
+    return _unpacked(kept.withColumn("n_chars", F.length("text").cast("long")), docs, *read)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +51,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix of sources at their target weights; documents may repeat."""
-    return mix_sources(docs)
+    read = ("doc_id", "source", "text")
+    return _unpacked(mix_sources(_packed(docs, *read)), docs, *read)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake import config
+from chainlake.plans.balances import exact_total
 
 
 def _date(col: str = "block_timestamp"):
@@ -60,13 +61,16 @@ def labeled_transfers(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def token_transfer_volume_daily(transfers: DataFrame, dim_tokens: DataFrame) -> DataFrame:
-    """Daily transfers, volume, private transfers and participants per token."""
+    """Daily transfers, volume, private transfers and participants per token.
+
+    A volume of more than 38 digits, which the column can't hold, is null.
+    """
     daily = (
         transfers.where(F.col("tx_succeeded") & F.col("token_address").isNotNull())
         .groupBy(_date(), "token_address")
         .agg(
             F.count(F.lit(1)).alias("transfers"),
-            F.sum("amount").cast("decimal(38,6)").alias("volume"),
+            exact_total(F.col("amount")).alias("volume"),
             F.count_if(F.col("amount").isNull()).alias("private_transfers"),
             F.count_distinct("sender").alias("senders"),
             F.count_distinct("receiver").alias("receivers"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake import config
+from chainlake.functions.chain import scale_down
 
 WHOLE = "decimal(38,0)"
 # A total is high * HALF + low.
@@ -39,6 +40,12 @@ def _joined(high: Column, low: Column) -> Column:
     return F.try_add(F.try_multiply((top - borrow).cast(WHOLE), half), (rest + borrow * half).cast(WHOLE)).cast(WHOLE)
 
 
+def exact_total(amount: Column) -> Column:
+    """Sum of amounts with six decimals, whatever it passes on the way; null if it doesn't fit 38 digits."""
+    high, low = _halves(base_units(amount))
+    return scale_down(_joined(F.sum(high).cast(WHOLE), F.sum(low).cast(WHOLE)), 6, 6)
+
+
 def movements(transfers: DataFrame, fees: DataFrame) -> DataFrame:
     """What each transfer and fee adds to or takes from an address: address, token, date, sign, amount."""
     date = F.to_date("block_timestamp").alias("balance_date")

@@ -119,3 +119,15 @@ def test_hash_links(spark):
     blocks = spark.createDataFrame(rows, "network_id long, block_id long, block_timestamp timestamp, block_hash string, previous_hash string")
     found = {(r.network_id, r.block_id): (r.previous_hash, r.expected_hash) for r in O.hash_link_breaks(blocks).collect()}
     assert found == {(0, 3): ("H2", "h2"), (0, 6): (None, "h5")}
+
+
+def test_token_volumes_may_pass_what_a_column_holds(spark):
+    huge, less, back = (Decimal(text) for text in ("9" * 32 + ".999999", "9" * 31 + "4.999999", "-" + "9" * 32 + ".999999"))
+    amounts = {"long": [huge, huge, Decimal(3), None], "fits": [less, Decimal("5.000000")], "back": [huge, huge, back], "private": [None]}
+    rows = [(NOON, True, token, "a", "b", amount) for token, values in amounts.items() for amount in values]
+    transfers = spark.createDataFrame(
+        rows, "block_timestamp timestamp, tx_succeeded boolean, token_address string, sender string, receiver string, amount decimal(38,6)")
+    tokens = spark.createDataFrame([("fits", "F")], "token_id string, symbol string")
+    found = {r.token_address: (r.symbol, r.transfers, r.volume, r.private_transfers) for r in A.token_transfer_volume_daily(transfers, tokens).collect()}
+    assert found == {"long": (None, 4, None, 1), "fits": ("F", 2, huge, 0), "back": (None, 3, huge, 0),
+                     "private": (None, 1, None, 1)}

@@ -81,13 +81,13 @@ def token_holder_balances_daily(transfers: DataFrame, fees: DataFrame, blocks: D
         *pair, "balance_date", F.lead("balance_date").over(days).alias("next"),
         F.when(F.sum("unknown").over(so_far) == 0, _joined(total("high"), total("low"))).alias("balance_raw"),
     )
+    # Names join one row per movement day: the days between would bring the native token's rows to one task many times over.
+    named = tokens.select(F.col("token_id").alias("token_address"), "symbol", "decimals")
+    closing = closing.join(named, "token_address", "left")
     last = blocks.agg(F.max(F.to_date("block_timestamp")).alias("last"))
     until = F.coalesce(F.date_sub("next", 1), F.greatest("last", "balance_date"))
     filled = closing.join(F.broadcast(last)).select(
-        F.explode(F.sequence("balance_date", until)).alias("balance_date"), *pair, "balance_raw"
+        F.explode(F.sequence("balance_date", until)).alias("balance_date"), *pair, "symbol", "decimals", "balance_raw"
     )
-    named = tokens.select(F.col("token_id").alias("token_address"), "symbol", "decimals")
     units = F.col("balance_raw").cast("double") / F.pow(F.lit(10.0), F.col("decimals"))
-    return filled.join(named, "token_address", "left").select(
-        "balance_date", *pair, "symbol", "decimals", "balance_raw", units.alias("balance")
-    )
+    return filled.select("balance_date", *pair, "symbol", "decimals", "balance_raw", units.alias("balance"))

@@ -131,3 +131,15 @@ def test_token_volumes_may_pass_what_a_column_holds(spark):
     found = {r.token_address: (r.symbol, r.transfers, r.volume, r.private_transfers) for r in A.token_transfer_volume_daily(transfers, tokens).collect()}
     assert found == {"long": (None, 4, None, 1), "fits": ("F", 2, huge, 0), "back": (None, 3, huge, 0),
                      "private": (None, 1, None, 1)}
+
+
+def test_balances_are_named_before_days_are_filled_in(spark):
+    transfers = spark.createDataFrame([(NOON, True, "a", "b", Decimal(1), "t")],
+                                      "block_timestamp timestamp, tx_succeeded boolean, sender string, receiver string, amount decimal(38,6), token_address string")
+    fees = spark.createDataFrame([], "block_timestamp timestamp, fee_payer string, fee decimal(38,6)")
+    blocks = spark.createDataFrame([(NOON + dt.timedelta(days=3),)], "block_timestamp timestamp")
+    tokens = spark.createDataFrame([("t", "T", 6)], "token_id string, symbol string, decimals int")
+    daily = L.token_holder_balances_daily(transfers, fees, blocks, tokens)
+    plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(sequence") < plan.index("Join LeftOuter")
+    assert daily.where("symbol = 'T' AND abs(balance) = 1").count() == 8

@@ -37,6 +37,21 @@ def test_rows_without_a_date_survive_a_merge_into_their_partition(store):
     assert merged(store, [(3, "C", None)]) == [(1, "a", ONE), (2, "b", TWO), (3, "C", None), (4, "d", None)]
 
 
+def test_few_keys_leave_the_rows_of_table_and_batch_in_place(spark, store, monkeypatch):
+    plans, add = [], TableStore._add
+
+    def noted(self, name, df, *rest):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        add(self, name, df, *rest)
+
+    monkeypatch.setattr(TableStore, "_add", noted)
+    batch = spark.createDataFrame([(1, "A", ONE), (5, "E", TWO)], SCHEMA)
+    store.merge("t", batch, ["key"], "day", keep=("value",), few=True)
+    assert rows_of(store) == [(1, "a", ONE), (2, "b", TWO), (3, "c", None), (4, "d", None), (5, "E", TWO)]
+    joins = [line for line in plans[0].splitlines() if "Join " in line]
+    assert joins and all("strategy=broadcast" in line for line in joins)
+
+
 def rows_of(store):
     return sorted((r.key, r.value, r.day) for r in store.read("t").collect())
 

@@ -57,7 +57,7 @@ def run_block_stream(spark: SparkSession, landing_dir: str, store_root: str, che
             return
         kept, dates, commit = folded
         touched = R.refresh_block_tables(store, kept, dates)
-        R.refresh_fact_transactions(store, touched["touched_txs"], touched["lo"])
+        R.refresh_fact_transactions(store, kept, touched["touched_txs"], touched["lo"])
         commit()
         kept.unpersist()
 
@@ -106,7 +106,7 @@ def run_tx_metrics_stream(spark: SparkSession, landing_dir: str, store_root: str
             return
         kept, dates, commit = folded
         touched = R.refresh_block_tables(store, kept, dates)
-        R.refresh_fact_transactions(store, touched["touched_txs"], touched["lo"])
+        R.refresh_fact_transactions(store, kept, touched["touched_txs"], touched["lo"])
         kept.unpersist()
         lo = touched["lo"]
         if lo is None:

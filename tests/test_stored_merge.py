@@ -1,6 +1,7 @@
 """Merges through the table store, interrupted refreshes, and values beyond common sizes."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -10,8 +11,10 @@ from chainlake.functions.chain import scale_down
 from chainlake.lake import Lake
 from chainlake.operators.store import TableStore
 from chainlake.plans import refresh as R
+from chainlake.plans import transactions as X
 from chainlake.plans.analytics import label_per_address
 from chainlake.plans.metrics import core_metrics_hourly
+from chainlake.sources.feed import FEED_SCHEMA
 
 SCHEMA = "key int, value string, day date"
 ONE, TWO = dt.date(2024, 9, 4), dt.date(2024, 9, 5)
@@ -76,6 +79,60 @@ def test_a_merge_writes_only_the_partitions_it_touches(store):
     assert files() == old and old
 
 
+def test_new_keys_are_written_beside_the_stored_rows(store):
+    old = set(store.read("t").inputFiles())
+    assert merged(store, [(5, "e", ONE), (6, "f", None)]) == [
+        (1, "a", ONE), (2, "b", TWO), (3, "c", None), (4, "d", None), (5, "e", ONE), (6, "f", None)]
+    assert old < set(store.read("t").inputFiles())
+
+
+@pytest.mark.parametrize("column", [None, "day"])
+def test_a_partition_does_not_grow_by_folders_for_ever(spark, tmp_path, monkeypatch, column):
+    monkeypatch.setattr("chainlake.operators.store.MOST_FOLDERS", 2)
+    table = TableStore(spark, str(tmp_path))
+    for key in range(4):
+        table.merge("t", spark.createDataFrame([(key, "x", ONE)], SCHEMA).coalesce(1), ["key"], column, keep=("value",))
+    assert [r.key for r in table.read("t").orderBy("key").collect()] == [0, 1, 2, 3]
+    assert len({file.split("batch=")[1].split("/")[0] for file in table.read("t").inputFiles()}) == 2
+
+
+def test_only_lines_of_blocks_that_arrived_again_are_shuffled(spark):
+    at = dt.datetime(2024, 9, 4)
+    rows = [(0, n, f"text {n}", "f", at) for n in range(50)]
+    rows += [(0, 7, "text 8", "f", at), (0, 9, "old", "g", at - dt.timedelta(1)), (None, 3, "a", "f", at), (None, 3, "b", "f", at), (1, 7, "z", "f", at)]
+    arrived = spark.createDataFrame(rows, "network_id long, block_id long, line string, file_name string, inserted_timestamp timestamp")
+    newest = R.newest_lines(arrived)
+    texts = {(r.network_id, r.block_id): r.line for r in newest.collect()}
+    assert newest.count() == len(texts) == 52
+    assert texts == {(0, n): f"text {n}" for n in range(50)} | {(0, 7): "text 8", (None, 3): "b", (1, 7): "z"}
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan
+
+
+def test_facts_need_no_join_where_ids_occur_once(spark, small_dir):
+    lake = Lake(spark, small_dir)
+    once = lake.txf.groupBy("tx_id").count().where("count = 1").select("tx_id")
+    facts = X.fact_transactions_of_blocks(lake.txf.join(once, "tx_id", "left_semi").select(*lake.txf.columns))
+    joined = lake.fact_transactions.join(once, "tx_id", "left_semi").select(*facts.columns)
+    assert facts.count() and facts.exceptAll(joined).isEmpty() and joined.exceptAll(facts).isEmpty()
+
+
+def test_an_id_in_two_blocks_meets_both_fees(spark, tmp_path):
+    # Made up for the test: the transaction lands in a second block of the same day, in a later run.
+    def line(height, fee):
+        call = {"id": f"c{height}", "program": "credits.aleo", "function": "fee_public", "inputs": [{"type": "public", "value": f"{fee}u64"}]}
+        tx = {"status": "accepted", "type": "execute", "index": 0, "transaction": {"id": "tx", "fee": {"transition": call}}}
+        block = {"header": {"metadata": {"height": height, "network": 0, "timestamp": 1725462000 + height}}, "transactions": [tx]}
+        return json.dumps({"data": block}), 0, "f", dt.datetime(2024, 9, 5, height)
+
+    table = TableStore(spark, str(tmp_path))
+    prices = spark.createDataFrame([], "hour timestamp")
+    for height in (1, 2):
+        R.run_once(spark, table, spark.createDataFrame([line(height, height)], FEED_SCHEMA), prices, dt.datetime(2024, 9, 6), refresh_metrics=False)
+    rows = table.read("fact_transactions").select("block_id", "fee_raw").collect()
+    assert sorted((r.block_id, int(r.fee_raw)) for r in rows) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
 def test_a_table_may_be_replaced_by_what_is_read_from_it(store):
     store.write("t", store.read("t").where("key < 3"), "day")
     assert rows_of(store) == [(1, "a", ONE), (2, "b", TWO)]
